@@ -91,3 +91,23 @@ LOCATION_COLUMNS = [f.name for f in GEO_LOCATIONS_CSV.fields]
 
 NOTE_COLUMNS = ["note_id", "parent_note_id", "title", "note_type", "mime", "content",
                 "is_protected", "is_deleted", "date_modified"]
+
+# Stored tables of the three log kinds.
+ACCESS_TABLE = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("duration", D),
+    T.StructField("user_id", S), T.StructField("status", I), T.StructField("size", L),
+    T.StructField("remote_addr", S), T.StructField("proto", S), T.StructField("method", S),
+    T.StructField("host", S), T.StructField("uri", S),
+    T.StructField("req_headers", HEADER_LIST), T.StructField("resp_headers", HEADER_LIST),
+])
+APP_TABLE = T.StructType([
+    T.StructField("ts", T.TimestampType()), T.StructField("apppath", S),
+    T.StructField("appversion", S), T.StructField("request_id", S),
+    T.StructField("message", S), T.StructField("logseq", L),
+])
+SYSTEM_TABLE = T.StructType([
+    T.StructField("host", S), T.StructField("pid", I), T.StructField("tid", S),
+    T.StructField("ts", T.TimestampType()), T.StructField("name", S), T.StructField("target", S),
+    T.StructField("level", S), T.StructField("module_path", S), T.StructField("file", S),
+    T.StructField("line", I), T.StructField("fields", T.MapType(S, S)), T.StructField("span_id", S),
+])
