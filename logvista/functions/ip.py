@@ -1,28 +1,28 @@
 """IPv4 address expressions: text to number, CIDR bounds, big-endian bytes.
 
 Addresses are compared as longs in 0 .. 2**32 - 1; that order equals the
-unsigned order of their four big-endian bytes.
+unsigned order of their four big-endian bytes. Each expression reads its
+input once (a single fold over the octets), which keeps generated code small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DOTTED = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
 _CIDR = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+/[0-9]+$"
 
 
-def _octets_value(text: Column) -> Column:
-    """a*2^24 + b*2^16 + c*2^8 + d of dotted text, NULL if an octet is above 255."""
-    parts = F.split(text, r"\.")
-    octets = [F.try_element_at(parts, F.lit(i)).try_cast("bigint") for i in range(1, 5)]
-    valid = None
-    for octet in octets:
-        cond = octet.isNotNull() & (octet <= 255)
-        valid = cond if valid is None else valid & cond
-    value = ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
-    return F.when(valid, value)
+def _fold_octets(text: Column) -> Column:
+    """a*2^24 + b*2^16 + c*2^8 + d of dotted text; NULL if an octet is above 255."""
+    octets = F.transform(F.split(text, r"\."), lambda x: x.try_cast("bigint"))
+    start = F.struct(F.lit(0).cast("bigint").alias("v"), F.lit(True).alias("ok"))
+    return F.aggregate(
+        octets, start,
+        lambda acc, x: F.struct((acc["v"] * 256 + F.coalesce(x, F.lit(0))).alias("v"),
+                                (acc["ok"] & x.isNotNull() & (x <= 255)).alias("ok")),
+        lambda acc: F.when(acc["ok"], acc["v"]))
 
 
 def ipv4_to_long(text: Column | str) -> Column:
@@ -31,7 +31,7 @@ def ipv4_to_long(text: Column | str) -> Column:
     Anything else (IPv6, a port, empty text, '300.1.1.1') gives NULL, never an error.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(_DOTTED), _octets_value(text)).cast("bigint")
+    return F.when(text.rlike(_DOTTED), _fold_octets(text)).cast("bigint")
 
 
 def client_ip(remote_addr: Column | str) -> Column:
@@ -40,28 +40,24 @@ def client_ip(remote_addr: Column | str) -> Column:
     return F.substring_index(remote_addr, ":", 1)
 
 
-def cidr_prefix_len(network: Column | str) -> Column:
-    """Prefix length of ``a.b.c.d/p`` text, NULL unless the text parses with p in 0..32."""
-    network = F.col(network) if isinstance(network, str) else network
-    addr = ipv4_to_long(F.substring_index(network, "/", 1))
-    plen = F.substring_index(network, "/", -1).try_cast("int")
-    ok = network.rlike(_CIDR) & addr.isNotNull() & plen.isNotNull() & (plen <= 32)
-    return F.when(ok, plen)
+def with_cidr_bounds(df: DataFrame, network: str = "network") -> DataFrame:
+    """Add ``prefix_len``, ``network_start`` and ``network_end`` for ``a.b.c.d/p`` text.
 
-
-def cidr_start(network: Column | str) -> Column:
-    """Address value of the CIDR with its low 32 - p bits cleared."""
-    network = F.col(network) if isinstance(network, str) else network
-    addr = ipv4_to_long(F.substring_index(network, "/", 1))
-    host_bits = F.lit(32) - cidr_prefix_len(network)
-    return F.call_function("shiftleft", F.call_function("shiftright", addr, host_bits), host_bits)
-
-
-def cidr_end(network: Column | str) -> Column:
-    """Address value of the CIDR with its low 32 - p bits set."""
-    network = F.col(network) if isinstance(network, str) else network
-    host_bits = F.lit(32) - cidr_prefix_len(network)
-    return cidr_start(network) + F.call_function("shiftleft", F.lit(1).cast("bigint"), host_bits) - 1
+    The start clears the low 32 - p bits of the address, the end sets them;
+    all three are NULL unless the text parses with four octets 0..255 and p
+    in 0..32. Computed in steps so each value is evaluated once.
+    """
+    net = F.col(network)
+    staged = df.withColumn("_cidr_addr", F.when(net.rlike(_CIDR), _fold_octets(F.substring_index(net, "/", 1))))
+    plen = F.substring_index(net, "/", -1).try_cast("int")
+    staged = staged.withColumn(
+        "prefix_len", F.when(F.col("_cidr_addr").isNotNull() & (plen <= 32), plen))
+    size = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(32) - F.col("prefix_len"))
+    staged = staged.withColumn("_cidr_size", size)
+    start = F.col("_cidr_addr") - F.pmod(F.col("_cidr_addr"), F.col("_cidr_size"))
+    staged = staged.withColumn("network_start", F.when(F.col("prefix_len").isNotNull(), start))
+    staged = staged.withColumn("network_end", F.col("network_start") + F.col("_cidr_size") - 1)
+    return staged.drop("_cidr_addr", "_cidr_size")
 
 
 def long_to_ipv4_bytes(value: Column | str) -> Column:

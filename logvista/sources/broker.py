@@ -14,9 +14,24 @@ from pyspark.sql import functions as F
 from logvista import schemas
 
 
-def captured_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Captured broker messages as a batch DataFrame."""
-    return spark.read.schema(schemas.BROKER_MESSAGE).parquet(path)
+def captured_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Captured broker messages as a batch DataFrame.
+
+    A capture stored in few large row groups scans as few tasks; when the
+    scan has fewer partitions than ``min_partitions`` (default: the cluster's
+    parallelism) the messages are spread evenly before parsing. Large inputs
+    already scan in many splits and are left as they are.
+    """
+    messages = spark.read.schema(schemas.BROKER_MESSAGE).parquet(path)
+    return spread(messages, min_partitions)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition evenly only if ``df`` has fewer than ``min_partitions`` partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def captured_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,

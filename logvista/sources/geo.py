@@ -45,12 +45,7 @@ def read_geo_locations_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _parsed_blocks(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
-        "*",
-        ipf.cidr_prefix_len("network").alias("prefix_len"),
-        ipf.cidr_start("network").alias("network_start"),
-        ipf.cidr_end("network").alias("network_end"),
-    )
+    return ipf.with_cidr_bounds(blocks, "network")
 
 
 def load_geo_ranges(blocks: DataFrame) -> DataFrame:
