@@ -1,5 +1,6 @@
 -- Typed rows of the input tables, stated directly in SQL (DuckDB).
--- Shared by every reference query: each one is this WITH list followed by its own SELECT.
+-- Shared by every reference query: each one is this WITH list, optionally continued by
+-- its own ', name AS (...)' items, followed by its own SELECT.
 WITH
 access_msg_lines AS (
     SELECT source, topic, kafka_partition, kafka_offset, kafka_ts, value,
@@ -42,6 +43,24 @@ requests AS (
         coalesce(json_extract_string(j, '$.request.method'), '') AS method,
         coalesce(json_extract_string(j, '$.request.host'), '') AS host,
         coalesce(json_extract_string(j, '$.request.uri'), '') AS uri,
+        coalesce(list_transform(
+            list_zip(json_keys(j, '$.request.headers'), json_extract(j, '$.request.headers.*')),
+            lambda kv: {'name': kv[1],
+                        'values': CASE WHEN json_type(kv[2]) = 'ARRAY'
+                                        AND coalesce(list_bool_and(list_transform(json_extract(kv[2], '$[*]'),
+                                                                                  lambda x: json_type(x) = 'VARCHAR')), true)
+                                       THEN CAST(json_extract_string(kv[2], '$[*]') AS VARCHAR[])
+                                       ELSE CAST([] AS VARCHAR[]) END}),
+            CAST([] AS STRUCT(name VARCHAR, "values" VARCHAR[])[])) AS req_headers,
+        coalesce(list_transform(
+            list_zip(json_keys(j, '$.resp_headers'), json_extract(j, '$.resp_headers.*')),
+            lambda kv: {'name': kv[1],
+                        'values': CASE WHEN json_type(kv[2]) = 'ARRAY'
+                                        AND coalesce(list_bool_and(list_transform(json_extract(kv[2], '$[*]'),
+                                                                                  lambda x: json_type(x) = 'VARCHAR')), true)
+                                       THEN CAST(json_extract_string(kv[2], '$[*]') AS VARCHAR[])
+                                       ELSE CAST([] AS VARCHAR[]) END}),
+            CAST([] AS STRUCT(name VARCHAR, "values" VARCHAR[])[])) AS resp_headers,
         coalesce(json_extract_string(j, '$.request.headers."Cf-Connecting-Ip"[0]'), '') AS cfip,
         coalesce(json_extract_string(j, '$.request.headers."Cf-Ipcountry"[0]'), '') AS cfcountry,
         coalesce(json_extract_string(j, '$.request.headers."User-Agent"[0]'), '') AS ua,
@@ -100,6 +119,44 @@ app_rows AS (
                       THEN TRY_CAST(json_extract(j, '$.logseq') AS BIGINT) END, 0) AS logseq
     FROM app_parts
 ),
+sys_json AS (
+    SELECT source, topic, kafka_partition, kafka_offset, kafka_ts, value,
+           CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
+    FROM syslog_raw
+),
+sys_rows AS (
+    SELECT source, topic, kafka_partition, kafka_offset,
+        coalesce(CASE json_type(j, '$.host') WHEN 'VARCHAR' THEN json_extract_string(j, '$.host')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.host') AS VARCHAR) END, '') AS host,
+        coalesce(CASE WHEN json_type(j, '$.pid') IN ('BIGINT', 'UBIGINT')
+                      THEN TRY_CAST(json_extract(j, '$.pid') AS INTEGER) END, 0) AS pid,
+        coalesce(CASE json_type(j, '$.tid') WHEN 'VARCHAR' THEN json_extract_string(j, '$.tid')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.tid') AS VARCHAR) END, '') AS tid,
+        TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(
+            CASE WHEN json_type(j, '$.ts') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                 THEN CAST(trunc(CAST(json_extract(j, '$.ts') AS DOUBLE) * 1000000) AS BIGINT)
+                 ELSE 0 END) AS ts,
+        coalesce(CASE json_type(j, '$.name') WHEN 'VARCHAR' THEN json_extract_string(j, '$.name')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.name') AS VARCHAR) END, '') AS name,
+        coalesce(CASE json_type(j, '$.target') WHEN 'VARCHAR' THEN json_extract_string(j, '$.target')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.target') AS VARCHAR) END, '') AS target,
+        coalesce(CASE json_type(j, '$.level') WHEN 'VARCHAR' THEN json_extract_string(j, '$.level')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.level') AS VARCHAR) END, '') AS level,
+        coalesce(CASE json_type(j, '$.module_path') WHEN 'VARCHAR' THEN json_extract_string(j, '$.module_path')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.module_path') AS VARCHAR) END, '') AS module_path,
+        coalesce(CASE json_type(j, '$.file') WHEN 'VARCHAR' THEN json_extract_string(j, '$.file')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.file') AS VARCHAR) END, '') AS file,
+        coalesce(CASE WHEN json_type(j, '$.line') IN ('BIGINT', 'UBIGINT')
+                      THEN TRY_CAST(json_extract(j, '$.line') AS INTEGER) END, 0) AS line,
+        coalesce(CASE WHEN json_type(j, '$.fields') = 'OBJECT' THEN map_from_entries(list_transform(
+                     list_zip(json_keys(j, '$.fields'), json_extract(j, '$.fields.*')),
+                     lambda kv: {'k': kv[1], 'v': CASE json_type(kv[2]) WHEN 'VARCHAR' THEN json_extract_string(kv[2], '$')
+                                                  WHEN 'NULL' THEN NULL ELSE CAST(kv[2] AS VARCHAR) END})) END,
+                 MAP {}::MAP(VARCHAR, VARCHAR)) AS fields,
+        coalesce(CASE json_type(j, '$.span_id') WHEN 'VARCHAR' THEN json_extract_string(j, '$.span_id')
+                      WHEN 'NULL' THEN NULL ELSE CAST(json_extract(j, '$.span_id') AS VARCHAR) END, '') AS span_id
+    FROM sys_json
+),
 blocks_parsed AS (
     SELECT *,
         CASE WHEN addr IS NOT NULL AND plen <= 32 THEN plen END AS prefix_len,
