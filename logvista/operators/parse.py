@@ -18,6 +18,21 @@ from logvista.functions import time as tf
 from logvista.sources.broker import split_lines
 
 HANDLED = "handled request"
+ACCESS_READ = schemas.with_corrupt_column(schemas.ACCESS_LINE)
+APP_READ = schemas.with_corrupt_column(schemas.APP_MESSAGE)
+SYSTEM_READ = schemas.with_corrupt_column(schemas.SYSTEM_MESSAGE)
+
+
+def _object_or_null(text: Column, parsed: Column) -> Column:
+    """The parsed record if ``text`` is a JSON object, else NULL.
+
+    ``from_json`` flags a record it could not read fully (broken JSON, or a
+    field of the wrong type). Only flagged records are checked again with the
+    strict object probe, so valid text is parsed once; a mistyped but valid
+    object keeps its other fields.
+    """
+    flagged = parsed[schemas.CORRUPT].isNotNull()
+    return F.when(parsed.isNotNull() & (~flagged | jf.is_json_object(text)), parsed)
 
 
 def _access_fields(j: Column) -> list[Column]:
@@ -46,14 +61,30 @@ def parse_access_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     Columns named in ``keep`` (e.g. ``kafka_ts``) are carried along.
     """
     keep = keep or []
-    parsed = lines.select(*keep, F.from_json("line", schemas.ACCESS_LINE).alias("j"))
-    return (parsed.where(F.col("j.msg") == HANDLED)
-            .select(*keep, *_access_fields(F.col("j"))))
+    parsed = lines.select(*keep, "line", F.from_json("line", ACCESS_READ).alias("j"))
+    return _typed_requests(parsed, keep)
 
 
 def parse_access_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed requests from broker messages that hold one or more access log lines."""
-    return parse_access_lines(split_lines(messages), keep)
+    """Typed requests from broker messages that hold one or more access log lines.
+
+    Each line is parsed inside the generator that splits the message, so the
+    ``msg`` filter applies to the parsed record: a filter on a parsed field
+    written after a plain projection would be pushed below it by the
+    optimizer and parse every line a second time.
+    """
+    keep = keep or []
+    records = F.transform(F.split(F.col("value"), "\n", -1),
+                          lambda line: F.struct(line.alias("line"), F.from_json(line, ACCESS_READ).alias("j")))
+    exploded = messages.select(*keep, F.explode(records).alias("r")).select(*keep, "r.line", "r.j")
+    return _typed_requests(exploded, keep)
+
+
+def _typed_requests(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    j = F.col("j")
+    handled = parsed.where(j["msg"] == HANDLED)
+    objects = handled.select(*keep, _object_or_null(F.col("line"), j).alias("j")).where(F.col("j").isNotNull())
+    return objects.select(*keep, *_access_fields(F.col("j")))
 
 
 def access_line_rejects(messages: DataFrame) -> DataFrame:
@@ -89,8 +120,9 @@ def parse_app_messages(messages: DataFrame, keep: list[str] | None = None) -> Da
     A value that is not a JSON object gives a row of defaults at the epoch.
     """
     keep = keep or []
-    parsed = messages.select(*keep, F.from_json("value", schemas.APP_MESSAGE).alias("j"))
-    return parsed.select(*keep, *_app_fields(F.col("j")))
+    parsed = messages.select(*keep, "value", F.from_json("value", APP_READ).alias("j"))
+    objects = parsed.select(*keep, _object_or_null(F.col("value"), F.col("j")).alias("j"))
+    return objects.select(*keep, *_app_fields(F.col("j")))
 
 
 def app_time_rejects(messages: DataFrame) -> DataFrame:
@@ -124,8 +156,9 @@ def _system_fields(j: Column) -> list[Column]:
 def parse_system_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed system log row per message; ``ts`` is truncated to microseconds."""
     keep = keep or []
-    parsed = messages.select(*keep, F.from_json("value", schemas.SYSTEM_MESSAGE).alias("j"))
-    return parsed.select(*keep, *_system_fields(F.col("j")))
+    parsed = messages.select(*keep, "value", F.from_json("value", SYSTEM_READ).alias("j"))
+    objects = parsed.select(*keep, _object_or_null(F.col("value"), F.col("j")).alias("j"))
+    return objects.select(*keep, *_system_fields(F.col("j")))
 
 
 def system_message_rejects(messages: DataFrame) -> DataFrame:

@@ -55,6 +55,14 @@ JSON_OBJECT_PROBE = T.StructType([
     T.StructField("_probe", S), T.StructField("_corrupt_record", S),
 ])
 
+CORRUPT = "_corrupt_record"
+
+
+def with_corrupt_column(schema: T.StructType) -> T.StructType:
+    """The payload schema plus the column ``from_json`` fills with text it could not read fully."""
+    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, S)])
+
+
 ACCESS_COLUMNS = ["ts", "duration", "user_id", "status", "size", "remote_addr", "proto",
                   "method", "host", "uri", "req_headers", "resp_headers"]
 APP_COLUMNS = ["ts", "apppath", "appversion", "request_id", "message", "logseq"]

@@ -95,3 +95,15 @@ def test_split_lines_keeps_carriage_return_and_numbers(spark):
     lines = split_lines(messages(spark, ["a\r\n\nb", "", "c\n"])).orderBy("kafka_offset", "line_no").collect()
     assert [(r.kafka_offset, r.line_no, r.line) for r in lines] == [(0, 1, "a\r"), (0, 3, "b"), (2, 1, "c")]
     assert lines[0].topic == "t" and F is not None
+
+
+def test_truncated_inside_nested_object_is_not_a_request(spark):
+    # Made-up lines cut off inside the nested request object and inside "app".
+    cut = access_line()[:access_line().index('"method"') + 9]
+    rows = parse.parse_access_messages(messages(spark, [cut, access_line()])).collect()
+    assert len(rows) == 1
+    assert [r.reason for r in parse.access_line_rejects(messages(spark, [cut]))
+            .collect()] == ["not_json"]
+    app_cut = '{"time":[2024,56,67496,260473966],"app":{"path":"apps/team2/f'
+    row = parse.parse_app_messages(messages(spark, [app_cut])).first()
+    assert row.ts == dt.datetime(1970, 1, 1) and row.apppath == "" and row.logseq == 0
