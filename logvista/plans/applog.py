@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logvista import schemas
 from logvista.operators import parse, topk
@@ -12,29 +13,36 @@ from logvista.plans import inputs
 HTTP_SUMMARY = ["ts", "host", "uri", "status", "remote_addr"]
 
 
-def _request_keys(info_rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Requests that carry a request id, keyed by it; requests without the header never match."""
-    return (info_rows.where(F.col("request_id") != "")
-            .select(F.col("request_id").alias("_key"),
-                    *[F.col(c).alias(f"http_{c}") for c in columns]))
+# Sub-keys that spread app lines without a request id over several tasks.
+EMPTY_ID_SALTS = 32
+
+
+def _atomic_columns(df: DataFrame) -> list[str]:
+    atomic = (T.StringType, T.NumericType, T.TimestampType, T.DateType, T.BooleanType)
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, atomic)]
 
 
 def attach_requests(app: DataFrame, info_rows: DataFrame, columns: list[str]) -> DataFrame:
     """Left join of app lines to every request with the same request id.
 
-    App lines with an empty request id match nothing, so they bypass the join
-    and are added back with NULL request columns: a large share of lines
-    without an id would otherwise all hash to one join key and one task.
+    The join key is ``(_k1, _k2)``. Requests that carry an id use
+    ``(-1, id)``; app lines with an id use ``(-1, id)`` too, so they match
+    exactly. App lines with an empty id match nothing: they get
+    ``(salt, '')`` with a salt in 0..EMPTY_ID_SALTS-1 taken from a hash of the
+    line, which no request has. So one scan and one join keep them, and a
+    large share of lines without an id spreads over many tasks instead of
+    all hashing to the key ''.
     """
     app_cols = [F.col("ts").alias("app_ts")] + [F.col(c) for c in schemas.APP_COLUMNS if c != "ts"]
-    keyed = _request_keys(info_rows, columns)
-    with_id = app.where(F.col("request_id") != "")
-    without_id = app.where(F.col("request_id") == "")
-    matched = (with_id.join(keyed, with_id["request_id"] == keyed["_key"], "left")
-               .select(*app_cols, *[F.col(f"http_{c}") for c in columns]))
-    empty = without_id.select(*app_cols, *[F.lit(None).cast(keyed.schema[f"http_{c}"].dataType)
-                                           .alias(f"http_{c}") for c in columns])
-    return matched.unionByName(empty)
+    keyed = (info_rows.where(F.col("request_id") != "")
+             .select(F.lit(-1).alias("_k1"), F.col("request_id").alias("_k2"),
+                     *[F.col(c).alias(f"http_{c}") for c in columns]))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in _atomic_columns(app)]), F.lit(EMPTY_ID_SALTS)).cast("int")
+    app_keyed = app.select(
+        "*", F.when(F.col("request_id") != "", F.lit(-1)).otherwise(salt).alias("_k1"),
+        F.col("request_id").alias("_k2"))
+    joined = app_keyed.join(keyed, ["_k1", "_k2"], "left")
+    return joined.select(*app_cols, *[F.col(f"http_{c}") for c in columns])
 
 
 def correlate_app_requests(app: DataFrame, info_rows: DataFrame) -> DataFrame:
