@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logvista import schemas
+from logvista.functions import time as tf
 from logvista.operators import parse, topk
 from logvista.plans import inputs
 
@@ -68,6 +69,13 @@ def orphan_app_lines(app: DataFrame, info_rows: DataFrame) -> DataFrame:
     return named.join(ids, named["request_id"] == ids["_key"], "left_anti").select(*schemas.APP_COLUMNS)
 
 
+def system_log_levels(system_rows: DataFrame) -> DataFrame:
+    """System log lines per UTC month, host and level, with the level case folded."""
+    return (system_rows.select(tf.month_key("ts").alias("month"), "host",
+                               F.upper(F.col("level")).alias("level"))
+            .groupBy("month", "host", "level").agg(F.count(F.lit(1)).alias("lines")))
+
+
 # Jobs over a folder of input tables.
 
 def correlate_app_requests_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +99,10 @@ def system_log_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse.system_message_rejects(inputs.system_messages(spark, folder))
 
 
+def system_log_levels_job(spark: SparkSession, folder: str) -> DataFrame:
+    return system_log_levels(inputs.system_rows(spark, folder))
+
+
 def app_log_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.app_rows(spark, folder).select(*schemas.APP_COLUMNS)
 

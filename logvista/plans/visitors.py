@@ -79,6 +79,23 @@ def approx_daily_clients(info: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.count(F.lit(1)).alias("requests")))
 
 
+def host_daily_status(requests: DataFrame) -> DataFrame:
+    """Per UTC day and site: requests, client and server errors, bytes sent and durations.
+
+    Every measure is a sum, count or extreme, so the aggregation combines
+    partially per task and a dominant site costs no more than any other.
+    """
+    status = F.col("status")
+    return (requests.select(tf.utc_day("ts").alias("day"), "host", "status", "size", "duration")
+            .groupBy("day", "host")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
+                 F.count(F.when((status >= 500) & (status < 600), 1)).alias("server_errors"),
+                 F.sum("size").alias("bytes"),
+                 F.avg("duration").alias("avg_duration"),
+                 F.max("duration").alias("max_duration")))
+
+
 def late_arrivals(requests_with_arrival: DataFrame) -> DataFrame:
     """Request lines that arrived on a later UTC day than their own day."""
     days = requests_with_arrival.select(tf.utc_day("ts").alias("event_day"),
@@ -116,6 +133,10 @@ def approx_daily_clients_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_daily_clients(parse.request_info(inputs.requests(spark, folder)))
 
 
+def host_daily_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    return host_daily_status(inputs.requests(spark, folder))
+
+
 def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(inputs.requests(spark, folder, keep=["kafka_ts"]))
 
