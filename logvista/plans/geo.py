@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logvista.functions import time as tf
 from logvista.functions.ip import ipv4_to_long
-from logvista.operators import aggregates, filters, parse, rangejoin, topk
+from logvista.operators import aggregates, filters, joins, parse, rangejoin, topk
 from logvista.plans import inputs
 from logvista.sources import geo
 
@@ -104,11 +104,11 @@ def recent_geo_requests(requests: DataFrame, prefixes: DataFrame, locations: Dat
     newest = topk.latest_rows(recent, n, "ts", ["remote_addr", "uri"])
     located = prefix_attributes(parse.with_request_fields(newest), prefixes, "ip_num",
                                 keep_match_flag=True)
-    names = geo.first_location_any_locale(locations).select(
-        "geoname_id", "country_name", "subdivision_1_name", "subdivision_2_name", "city_name")
-    joined = located.join(names, "geoname_id", "left")
-    name_cols = [F.when(F.col("_matched"), F.coalesce(F.col(c), F.lit(""))).otherwise(F.lit("")).alias(c)
-                 for c in ["country_name", "subdivision_1_name", "subdivision_2_name", "city_name"]]
+    located = located.withColumn("_place", F.when(F.col("_matched"), F.col("geoname_id")))
+    names = ["country_name", "subdivision_1_name", "subdivision_2_name", "city_name"]
+    joined = joins.left_any_join(located, locations.withColumnRenamed("geoname_id", "_place"), "_place",
+                                 "line_no", names, defaults={c: "" for c in names})
+    name_cols = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in names]
     return (joined.select("ts", "remote_addr", "uri", "method", "status", "size", *name_cols)
             .orderBy(F.col("ts").desc(), F.col("remote_addr"), F.col("uri")))
 
@@ -124,9 +124,7 @@ def client_geo_summary(info: DataFrame, ranges: DataFrame, locations: DataFrame,
     clients = aggregates.last_seen_and_count(recent, ["ip", "host"], "ts", "cnt")
     keyed = clients.withColumn("_ip_num", ipv4_to_long("ip"))
     located = rangejoin.floor_range_join(keyed, ranges, "_ip_num", "_geoid")
-    names = (locations.where(F.col("locale_code") == locale)
-             .select(F.col("geoname_id").alias("_geoid"), "country_name", "city_name"))
-    joined = located.join(names, "_geoid", "left")
+    joined = joins.join_localized_names(located, locations, "_geoid", locale, ["country_name", "city_name"])
     return (joined.select("ip", "ts", "cnt", "host", "country_name", "city_name")
             .orderBy(F.col("ts").asc()))
 

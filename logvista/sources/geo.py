@@ -120,7 +120,3 @@ def location_key_check(locations: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line"))
             .where(F.col("copies") > 1))
 
-
-def first_location_any_locale(locations: DataFrame) -> DataFrame:
-    """For each place id, the location row loaded first, whatever its locale."""
-    return aggregates.first_per_key(locations, ["geoname_id"], "line_no")
