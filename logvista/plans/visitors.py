@@ -82,6 +82,8 @@ def approx_daily_clients(info: DataFrame, rsd: float = 0.01) -> DataFrame:
 def host_daily_status(requests: DataFrame) -> DataFrame:
     """Per UTC day and site: requests, client and server errors, bytes sent and durations.
 
+    The mean duration is reported to the microsecond, the precision durations arrive in.
+
     Every measure is a sum, count or extreme, so the aggregation combines
     partially per task and a dominant site costs no more than any other.
     """
@@ -92,7 +94,7 @@ def host_daily_status(requests: DataFrame) -> DataFrame:
                  F.count(F.when((status >= 400) & (status < 500), 1)).alias("client_errors"),
                  F.count(F.when((status >= 500) & (status < 600), 1)).alias("server_errors"),
                  F.sum("size").alias("bytes"),
-                 F.avg("duration").alias("avg_duration"),
+                 F.round(F.avg("duration"), 6).alias("avg_duration"),
                  F.max("duration").alias("max_duration")))
 
 
