@@ -8,7 +8,8 @@ match at most one bucket row, and picks from the array with a higher-order
 function. Request rows are never multiplied or regrouped.
 
 The bucket table grows with the range table, not with the log. It is
-broadcast when its exact number of candidate entries is below a limit;
+broadcast when its number of candidate entries (counted, or bounded from
+above) is below a limit;
 above that it is joined with a shuffle in which every bucket row is copied to
 ``salts`` sub-keys and each request takes a sub-key from a hash of its own
 columns, so one hot address spreads over ``salts`` tasks.
@@ -32,25 +33,35 @@ SALTS = 32
 
 @dataclass
 class BucketTable:
-    """Ranges packed per address bucket, with the exact entry count that sizes it."""
+    """Ranges packed per address bucket, with the entry count (exact or an upper bound) that sizes it."""
 
     table: DataFrame  # columns: _bucket bigint, _cands array<struct<...>>
     entries: int
     bucket_bits: int
 
 
+def bucket_entries(ranges: DataFrame, start: str, end: str, bucket_bits: int = BUCKET_BITS) -> int:
+    """Exact number of (range, bucket) entries the ranges explode into (one aggregate)."""
+    valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+    lo_b, hi_b = F.shiftright(F.col(start), bucket_bits), F.shiftright(F.col(end), bucket_bits)
+    return int(valid.select(F.sum(hi_b - lo_b + 1).alias("n")).first()["n"] or 0)
+
+
 def build_bucket_table(ranges: DataFrame, start: str, end: str, sort_keys: list[Column],
-                       payload: list[Column], bucket_bits: int = BUCKET_BITS) -> BucketTable:
+                       payload: list[Column], bucket_bits: int = BUCKET_BITS,
+                       entries: int | None = None) -> BucketTable:
     """Pack ranges ``[start, end]`` (inclusive longs) per bucket.
 
     Each candidate is ``struct(*sort_keys, _lo, _hi, *payload)`` and each
     bucket's array is sorted ascending, so the first candidate that contains
     an address is the preferred one. Ranges with a NULL bound or start after
-    end are left out.
+    end are left out. ``entries`` may pass a known upper bound on the entry
+    count; otherwise it is counted exactly.
     """
     valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
     lo_b, hi_b = F.shiftright(F.col(start), bucket_bits), F.shiftright(F.col(end), bucket_bits)
-    entries = valid.select(F.sum(hi_b - lo_b + 1).alias("n")).first()["n"] or 0
+    if entries is None:
+        entries = bucket_entries(ranges, start, end, bucket_bits)
     cand = F.struct(*sort_keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"), *payload)
     exploded = valid.select(F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"), cand.alias("_c"))
     table = exploded.groupBy("_bucket").agg(F.array_sort(F.collect_list("_c")).alias("_cands"))
@@ -118,22 +129,25 @@ def floor_segments(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFra
     segment ``[start, least(end, next_start - 1)]`` carries the range's
     ``geoname_id`` and any address outside every segment has none.
 
-    The next start is found with ``lead`` inside each address bucket; the last
-    range of a bucket takes the first start of the next non-empty bucket from
-    a table of bucket minima, whose size is bounded by the bucket count.
+    One window pass per address bucket finds both the first row of each start
+    and the next distinct start (a RANGE frame beginning one above the current
+    start). The last start of a bucket takes the first start of the next
+    non-empty bucket from a table of bucket minima, whose size is bounded by
+    the bucket count.
     """
-    firsts = (ranges.groupBy("network_start")
-              .agg(F.min_by(F.struct("network_end", "geoname_id", "line_no"), F.col("line_no")).alias("_r"))
-              .select("network_start", "_r.network_end", "_r.geoname_id", "_r.line_no"))
-    hi = F.shiftright(F.col("network_start"), bucket_bits)
-    keyed = firsts.withColumn("_hb", hi)
-    within = keyed.withColumn(
-        "_next", F.lead("network_start").over(Window.partitionBy("_hb").orderBy("network_start")))
+    keyed = ranges.select("network_start", "network_end", "geoname_id", "line_no",
+                          F.shiftright(F.col("network_start"), bucket_bits).alias("_hb"))
+    by_start = Window.partitionBy("_hb", "network_start").orderBy("line_no")
+    after = (Window.partitionBy("_hb").orderBy("network_start")
+             .rangeBetween(1, Window.unboundedFollowing))
+    ranked = keyed.select("*", F.row_number().over(by_start).alias("_rn"),
+                          F.min("network_start").over(after).alias("_next"))
+    firsts = ranked.where(F.col("_rn") == 1)
     minima = keyed.groupBy("_hb").agg(F.min("network_start").alias("_min"))
     next_min = minima.select(
         "_hb", F.lead("_min").over(Window.orderBy("_hb")).alias("_next_bucket_min"))
     # At most 2**(32 - bucket_bits) rows: a proven bound, safe to broadcast.
-    joined = within.join(F.broadcast(next_min), "_hb", "left")
+    joined = firsts.join(F.broadcast(next_min), "_hb", "left")
     next_start = F.coalesce(F.col("_next"), F.col("_next_bucket_min"))
     seg_end = F.when(next_start.isNull(), F.col("network_end")).otherwise(
         F.least(F.col("network_end"), next_start - 1))
@@ -141,10 +155,17 @@ def floor_segments(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFra
 
 
 def floor_table(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> BucketTable:
+    """Bucket table of floor segments.
+
+    Each segment lies inside its range, so the ranges' own entry count is an
+    upper bound for the segments' and sizes the join without computing the
+    segments twice.
+    """
+    bound = bucket_entries(ranges, "network_start", "network_end", bucket_bits)
     segments = floor_segments(ranges, bucket_bits)
     return build_bucket_table(segments, "network_start", "segment_end",
                               sort_keys=[F.col("network_start").alias("_start")],
-                              payload=[F.col("geoname_id")], bucket_bits=bucket_bits)
+                              payload=[F.col("geoname_id")], bucket_bits=bucket_bits, entries=bound)
 
 
 def floor_range_join(df: DataFrame, ranges: DataFrame, ip_col: str, out_col: str = "geoname_id",

@@ -79,9 +79,16 @@ def _brute(rows, ip):
 
 
 def test_bucketed_joins_equal_brute_force_broadcast_and_salted(spark):
-    rows = _random_blocks(7, 150)
+    rows = _random_blocks(7, 150) + [(f"10.0.{i}.0/24", 100 + i, 500 + i) for i in range(0, 40, 3)]
     rnd = random.Random(3)
     ips = [rnd.randrange(10 << 24, 12 << 24) for _ in range(300)] + [rnd.randrange(0, 2 ** 32) for _ in range(100)]
+    # Bounds of every block, their neighbours and midpoints: several blocks share a bucket.
+    for net, _, _ in rows:
+        a, p = net.split("/")
+        v = sum(int(o) << s for o, s in zip(a.split("."), (24, 16, 8, 0)))
+        size = 1 << (32 - int(p))
+        start = v - v % size
+        ips += [x for x in (start - 1, start, start + size // 2, start + size - 1, start + size) if 0 <= x < 2 ** 32]
     texts = [".".join(str((v >> s) & 255) for s in (24, 16, 8, 0)) for v in ips]
     expected = {t: _brute(rows, v) for t, v in zip(texts, ips)}
     blocks = blocks_df(spark, rows)
