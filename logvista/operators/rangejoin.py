@@ -7,10 +7,10 @@ sorted array. A request then does an equi-join on its own bucket, which can
 match at most one bucket row, and picks from the array with a higher-order
 function. Request rows are never multiplied or regrouped.
 
-The bucket table grows with the range table, not with the log. It is
-broadcast when its number of candidate entries (counted, or bounded from
-above) is below a limit;
-above that it is joined with a shuffle in which every bucket row is copied to
+The bucket table grows with the range table, not with the log. Its number of
+candidate entries is counted (or bounded from above) before the join, and it
+is broadcast when entries times the estimated entry width stay below a limit.
+Above that it is joined with a shuffle in which every bucket row is copied to
 ``salts`` sub-keys and each request takes a sub-key from a hash of its own
 columns, so one hot address spreads over ``salts`` tasks.
 """
@@ -25,10 +25,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 BUCKET_BITS = 16
-# Candidate entries up to which the bucket table is broadcast (about 100 MB of
-# narrow entries); larger tables take the salted shuffle join.
-BROADCAST_MAX_ENTRIES = 1_000_000
+# Estimated size up to which the bucket table is broadcast; larger tables take
+# the salted shuffle join. Set the session option below to change it.
+BROADCAST_MAX_BYTES_OPTION = "logvista.rangejoin.broadcastMaxBytes"
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 SALTS = 32
+# Estimated bytes per value of a candidate field (strings: a short text).
+_FIELD_BYTES = {T.StringType: 24, T.BinaryType: 16}
 
 
 @dataclass
@@ -39,6 +42,12 @@ class BucketTable:
     entries: int
     bucket_bits: int
 
+    def estimated_bytes(self) -> int:
+        """Entries times the estimated width of one candidate, plus the bucket keys."""
+        cand = self.table.schema["_cands"].dataType.elementType
+        width = 16 + sum(_FIELD_BYTES.get(type(f.dataType), 8) for f in cand.fields)
+        return self.entries * width
+
 
 def bucket_entries(ranges: DataFrame, start: str, end: str, bucket_bits: int = BUCKET_BITS) -> int:
     """Exact number of (range, bucket) entries the ranges explode into (one aggregate)."""
@@ -73,13 +82,25 @@ def _salt_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, atomic)]
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast limit for bucket tables, in bytes."""
+    value = df.sparkSession.conf.get(BROADCAST_MAX_BYTES_OPTION, None)
+    return int(value) if value else BROADCAST_MAX_BYTES
+
+
 def attach_candidates(df: DataFrame, ip_col: str, buckets: BucketTable,
-                      broadcast_max_entries: int = BROADCAST_MAX_ENTRIES,
+                      broadcast_max_bytes: int | None = None,
                       salts: int = SALTS) -> DataFrame:
-    """Add ``_cands``: the candidate array of the bucket holding ``ip_col`` (NULL if none)."""
+    """Add ``_cands``: the candidate array of the bucket holding ``ip_col`` (NULL if none).
+
+    The bucket table is broadcast when its estimated size is within the limit
+    (``broadcast_max_bytes``, else the session option); otherwise both sides
+    are shuffled on (bucket, salt).
+    """
     bucket = F.shiftright(F.col(ip_col), buckets.bucket_bits)
     keyed = df.withColumn("_bucket", bucket)
-    if buckets.entries <= broadcast_max_entries:
+    limit = broadcast_limit(df) if broadcast_max_bytes is None else broadcast_max_bytes
+    if buckets.estimated_bytes() <= limit:
         joined = keyed.join(F.broadcast(buckets.table), "_bucket", "left")
         return joined.drop("_bucket")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in _salt_columns(df)]), F.lit(salts))

@@ -93,7 +93,7 @@ def test_bucketed_joins_equal_brute_force_broadcast_and_salted(spark):
     expected = {t: _brute(rows, v) for t, v in zip(texts, ips)}
     blocks = blocks_df(spark, rows)
     assert lookups(spark, blocks, texts) == expected
-    assert lookups(spark, blocks, texts, broadcast_max_entries=0, salts=4) == expected
+    assert lookups(spark, blocks, texts, broadcast_max_bytes=0, salts=4) == expected
 
 
 def test_count_ranges_overlaps_and_bounds(spark):
@@ -112,3 +112,17 @@ def test_lookup_plans_have_no_nested_loop(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_session_option_switches_to_salted_join(spark):
+    blocks = blocks_df(spark, [("10.0.0.0/8", 1, 2)])
+    a = addresses(spark, ["10.0.0.1", "11.0.0.1"])
+    spark.conf.set(rangejoin.BROADCAST_MAX_BYTES_OPTION, "0")
+    try:
+        df = rangejoin.longest_prefix_join(a, geo.load_geo_prefixes(blocks), "ip_num", ["geoname_id"])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = {r.ip: (r._match.geoname_id if r._match else None) for r in df.collect()}
+    finally:
+        spark.conf.unset(rangejoin.BROADCAST_MAX_BYTES_OPTION)
+    assert "BroadcastHashJoin" not in plan or "_salt" in plan
+    assert got == {"10.0.0.1": 1, "11.0.0.1": None}
