@@ -28,10 +28,13 @@ def captured_messages(spark: SparkSession, path: str, min_partitions: int | None
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition evenly only if ``df`` has fewer than ``min_partitions`` partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (remote clients) read the input as it is.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def captured_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
