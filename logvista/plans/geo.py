@@ -9,6 +9,7 @@ from logvista.functions import time as tf
 from logvista.functions.ip import ipv4_to_long
 from logvista.operators import aggregates, filters, joins, parse, rangejoin, topk
 from logvista.plans import inputs
+from logvista.session import new_run_dir
 from logvista.sources import geo
 
 # Attribute values reported when no block holds the address.
@@ -191,16 +192,36 @@ def _locations(spark, folder):
     return inputs.read_table(spark, folder, "geo_locations")
 
 
+def load_with_reports(spark: SparkSession, loaded: DataFrame, reports: dict[str, DataFrame],
+                      name: str) -> DataFrame:
+    """Write a load's side reports (rejected rows, repeated keys) and return the load.
+
+    The reports go to a fresh folder under the shared root, one Parquet table each.
+    """
+    root = new_run_dir(spark, name)
+    for report, df in reports.items():
+        df.write.mode("errorifexists").parquet(f"{root}/{report}")
+    return loaded
+
+
 def load_geo_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.load_geo_ranges(_blocks(spark, folder))
+    blocks = _blocks(spark, folder)
+    ranges = geo.load_geo_ranges(blocks)
+    return load_with_reports(spark, ranges, {"rejected_networks": geo.geo_block_rejects(blocks),
+                                             "repeated_starts": geo.geo_range_key_check(ranges)},
+                             "geo-ranges-load")
 
 
 def load_geo_prefixes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.load_geo_prefixes(_blocks(spark, folder))
+    blocks = _blocks(spark, folder)
+    return load_with_reports(spark, geo.load_geo_prefixes(blocks),
+                             {"rejected_networks": geo.geo_block_rejects(blocks)}, "geo-prefixes-load")
 
 
 def load_geo_locations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return geo.load_geo_locations(_locations(spark, folder))
+    locations = _locations(spark, folder)
+    return load_with_reports(spark, geo.load_geo_locations(locations),
+                             {"repeated_keys": geo.location_key_check(locations)}, "geo-locations-load")
 
 
 def geo_range_key_check_job(spark: SparkSession, folder: str) -> DataFrame:
