@@ -49,6 +49,36 @@ class BucketTable:
         return self.entries * width
 
 
+# Bucket widths tried by ``choose_bucket_bits``, coarse to fine (a bucket holds
+# 2**bits addresses), and the most candidates a lookup should scan in one bucket.
+AUTO_BUCKET_BITS = (16, 14, 12, 10, 8)
+MAX_BUCKET_LOAD = 256
+
+
+def choose_bucket_bits(ranges: DataFrame, start: str, end: str,
+                       max_load: int = MAX_BUCKET_LOAD) -> int:
+    """The coarsest bucket width (largest ``bits``) whose busiest bucket holds at most
+    ``max_load`` ranges.
+
+    Dense address space (many small blocks in one /16) makes every lookup scan
+    a long candidate array; finer buckets shorten it at the cost of exploding
+    wide ranges into more entries. One aggregation over the range table
+    counts the ranges starting in each bucket at every width tried, plus the
+    wide ranges that cross into other buckets.
+    """
+    valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+    per_width = []
+    for bits in AUTO_BUCKET_BITS:
+        starts = valid.groupBy(F.shiftright(F.col(start), bits).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+        crossing = valid.where(F.shiftright(F.col(start), bits) != F.shiftright(F.col(end), bits)).count()
+        busiest = starts.agg(F.max("_n")).first()[0] or 0
+        per_width.append((bits, busiest + crossing))
+    for bits, load in per_width:
+        if load <= max_load:
+            return bits
+    return AUTO_BUCKET_BITS[-1]
+
+
 def bucket_entries(ranges: DataFrame, start: str, end: str, bucket_bits: int = BUCKET_BITS) -> int:
     """Exact number of (range, bucket) entries the ranges explode into (one aggregate)."""
     valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
@@ -131,17 +161,29 @@ def longest_prefix_table(prefixes: DataFrame, attrs: list[str], bucket_bits: int
         payload=[F.col(a) for a in attrs], bucket_bits=bucket_bits)
 
 
+def _bits(ranges: DataFrame, start: str, end: str, bucket_bits) -> int:
+    return choose_bucket_bits(ranges, start, end) if bucket_bits == "auto" else int(bucket_bits)
+
+
 def longest_prefix_join(df: DataFrame, prefixes: DataFrame, ip_col: str, attrs: list[str],
-                        bucket_bits: int = BUCKET_BITS, **join_options) -> DataFrame:
+                        bucket_bits: int | str = BUCKET_BITS, **join_options) -> DataFrame:
     """Add ``_match``: the most specific block containing the address (largest
-    prefix, then smallest ``line_no``), or NULL. Never adds or removes rows."""
+    prefix, then smallest ``line_no``), or NULL. Never adds or removes rows.
+
+    ``bucket_bits`` may be ``"auto"`` to size buckets from the block density."""
+    bucket_bits = _bits(prefixes, "network_start", "network_end", bucket_bits)
     buckets = longest_prefix_table(prefixes, attrs, bucket_bits)
     with_cands = attach_candidates(df, ip_col, buckets, **join_options)
     return (with_cands.withColumn("_match", first_containing(F.col("_cands"), F.col(ip_col)))
             .drop("_cands"))
 
 
-def floor_segments(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+# Address block width (bits) that partitions the floor-segment window; its table of
+# block minima has at most 2**(32 - SEGMENT_BITS) rows whatever the lookup width.
+SEGMENT_BITS = 16
+
+
+def floor_segments(ranges: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFrame:
     """Disjoint segments that answer the floor rule by containment.
 
     For each distinct ``network_start`` (smallest ``line_no`` wins) the floor
@@ -157,7 +199,7 @@ def floor_segments(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFra
     the bucket count.
     """
     keyed = ranges.select("network_start", "network_end", "geoname_id", "line_no",
-                          F.shiftright(F.col("network_start"), bucket_bits).alias("_hb"))
+                          F.shiftright(F.col("network_start"), segment_bits).alias("_hb"))
     by_start = Window.partitionBy("_hb", "network_start").orderBy("line_no")
     after = (Window.partitionBy("_hb").orderBy("network_start")
              .rangeBetween(1, Window.unboundedFollowing))
@@ -167,7 +209,7 @@ def floor_segments(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFra
     minima = keyed.groupBy("_hb").agg(F.min("network_start").alias("_min"))
     next_min = minima.select(
         "_hb", F.lead("_min").over(Window.orderBy("_hb")).alias("_next_bucket_min"))
-    # At most 2**(32 - bucket_bits) rows: a proven bound, safe to broadcast.
+    # At most 2**(32 - segment_bits) rows: a proven bound, safe to broadcast.
     joined = firsts.join(F.broadcast(next_min), "_hb", "left")
     next_start = F.coalesce(F.col("_next"), F.col("_next_bucket_min"))
     seg_end = F.when(next_start.isNull(), F.col("network_end")).otherwise(
@@ -183,16 +225,19 @@ def floor_table(ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> BucketTabl
     segments twice.
     """
     bound = bucket_entries(ranges, "network_start", "network_end", bucket_bits)
-    segments = floor_segments(ranges, bucket_bits)
+    segments = floor_segments(ranges)
     return build_bucket_table(segments, "network_start", "segment_end",
                               sort_keys=[F.col("network_start").alias("_start")],
                               payload=[F.col("geoname_id")], bucket_bits=bucket_bits, entries=bound)
 
 
 def floor_range_join(df: DataFrame, ranges: DataFrame, ip_col: str, out_col: str = "geoname_id",
-                     bucket_bits: int = BUCKET_BITS, **join_options) -> DataFrame:
+                     bucket_bits: int | str = BUCKET_BITS, **join_options) -> DataFrame:
     """Add the place id by the floor rule: the range with the greatest start at or
-    below the address, if its end is at least the address; else NULL."""
+    below the address, if its end is at least the address; else NULL.
+
+    ``bucket_bits`` may be ``"auto"`` to size buckets from the range density."""
+    bucket_bits = _bits(ranges, "network_start", "network_end", bucket_bits)
     buckets = floor_table(ranges, bucket_bits)
     with_cands = attach_candidates(df, ip_col, buckets, **join_options)
     match = first_containing(F.col("_cands"), F.col(ip_col))
@@ -208,8 +253,9 @@ def containment_table(ranges: DataFrame, start: str, end: str, payload: list[str
 
 def count_ranges_join(df: DataFrame, ranges: DataFrame, ip_col: str, start: str, end: str,
                       payload: list[str] | None = None, extra=None, out_col: str = "ranges",
-                      bucket_bits: int = BUCKET_BITS, **join_options) -> DataFrame:
+                      bucket_bits: int | str = BUCKET_BITS, **join_options) -> DataFrame:
     """Add how many ranges contain the address (and pass ``extra(candidate, row)``)."""
+    bucket_bits = _bits(ranges, start, end, bucket_bits)
     buckets = containment_table(ranges, start, end, payload or [], bucket_bits)
     with_cands = attach_candidates(df, ip_col, buckets, **join_options)
     ip = F.col(ip_col)

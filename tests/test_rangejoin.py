@@ -94,6 +94,7 @@ def test_bucketed_joins_equal_brute_force_broadcast_and_salted(spark):
     blocks = blocks_df(spark, rows)
     assert lookups(spark, blocks, texts) == expected
     assert lookups(spark, blocks, texts, broadcast_max_bytes=0, salts=4) == expected
+    assert lookups(spark, blocks, texts, bucket_bits=12) == expected
 
 
 def test_count_ranges_overlaps_and_bounds(spark):
@@ -126,3 +127,10 @@ def test_session_option_switches_to_salted_join(spark):
         spark.conf.unset(rangejoin.BROADCAST_MAX_BYTES_OPTION)
     assert "BroadcastHashJoin" not in plan or "_salt" in plan
     assert got == {"10.0.0.1": 1, "11.0.0.1": None}
+
+
+def test_auto_bucket_bits_follow_density(spark):
+    dense = spark.createDataFrame([((10 << 24) + 256 * i, (10 << 24) + 256 * i + 255) for i in range(200)],
+                                  "lo bigint, hi bigint")
+    assert rangejoin.choose_bucket_bits(dense, "lo", "hi", max_load=64) == 14
+    assert rangejoin.choose_bucket_bits(dense, "lo", "hi", max_load=256) == 16
