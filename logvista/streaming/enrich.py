@@ -99,9 +99,14 @@ def screen_stream(messages: DataFrame, blocklist_df: DataFrame, output_path: str
     rows = parse.with_request_fields(requests).select(
         F.col("kafka_ts").alias("arrival"), "ts", "host", "remote_addr", "ip", "ip_num")
     arrival = F.col("arrival")
-    counted = blocklist.count_blocking_ranges(
-        rows, blocklist_df, "ip_num", "ranges", payload=["added_at", "expiry"],
-        extra=lambda c: (c["added_at"] <= arrival) & c["expiry"].isNotNull() & (c["expiry"] >= arrival))
+    # Build the blocklist's bucket table once; every micro-batch joins the stored copy.
+    built = rangejoin.containment_table(blocklist.ipv4_ranges(blocklist_df), "lo", "hi", ["added_at", "expiry"])
+    buckets = rangejoin.BucketTable(built.table.checkpoint(eager=True), built.entries, built.bucket_bits)
+    with_cands = rangejoin.attach_candidates(rows, "ip_num", buckets)
+    in_force = rangejoin.count_containing(
+        F.col("_cands"), F.col("ip_num"),
+        lambda c: (c["added_at"] <= arrival) & c["expiry"].isNotNull() & (c["expiry"] >= arrival))
+    counted = with_cands.withColumn("ranges", in_force.cast("bigint")).drop("_cands")
     flagged = counted.where(F.col("ranges") > 0)
     writer = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
@@ -117,7 +122,11 @@ def trace_stream(app_messages: DataFrame, stored_requests: DataFrame, output_pat
     the stream runs); unmatched lines are kept with NULL request columns.
     """
     app = parse.parse_app_messages(app_messages)
-    traced = applog.correlate_app_requests(app, parse.with_request_fields(stored_requests))
+    # The static side of a stream-static join is re-read by every micro-batch:
+    # parse the stored requests once and keep only what the join needs.
+    requests = (parse.with_request_fields(stored_requests)
+                .select("request_id", *applog.HTTP_SUMMARY).checkpoint(eager=True))
+    traced = applog.correlate_app_requests(app, requests)
     writer = (traced.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
