@@ -35,12 +35,6 @@ def first_header_value(headers: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(match["values"], F.lit(1)), F.lit(""))
 
 
-def header_value_or_null(headers: Column, name: str) -> Column:
-    """Like :func:`first_header_value` but NULL when the header is absent or empty."""
-    match = F.try_element_at(F.filter(headers, lambda h: h["name"] == F.lit(name)), F.lit(1))
-    return F.try_element_at(match["values"], F.lit(1))
-
-
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object."""
     probe = F.from_json(text, schemas.JSON_OBJECT_PROBE)
