@@ -224,6 +224,10 @@ def load_geo_locations_job(spark: SparkSession, folder: str) -> DataFrame:
                              {"repeated_keys": geo.location_key_check(locations)}, "geo-locations-load")
 
 
+def geo_block_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.geo_block_rejects(_blocks(spark, folder))
+
+
 def geo_range_key_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo.geo_range_key_check(geo.load_geo_ranges(_blocks(spark, folder)))
 
