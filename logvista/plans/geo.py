@@ -146,8 +146,11 @@ def daily_requests_by_country(rows: DataFrame, prefixes: DataFrame, locations: D
              .select(F.col("geoname_id").alias("_geoid"), "country_iso_code"))
     joined = reduced.join(names, "_geoid", "left")
     country = F.coalesce(F.col("country_iso_code"), F.lit(""))
+    # An address text always finds the same place, so after the reduction each
+    # address occurs once per (day, country): counting rows counts distinct
+    # clients without the extra expand-and-shuffle of a distinct count.
     return (joined.groupBy("day", country.alias("country"))
-            .agg(F.sum("_n").alias("requests"), F.count_distinct("ip").alias("clients")))
+            .agg(F.sum("_n").alias("requests"), F.count(F.lit(1)).alias("clients")))
 
 
 def distinct_client_ips(info: DataFrame) -> DataFrame:
