@@ -107,3 +107,12 @@ def test_truncated_inside_nested_object_is_not_a_request(spark):
     app_cut = '{"time":[2024,56,67496,260473966],"app":{"path":"apps/team2/f'
     row = parse.parse_app_messages(messages(spark, [app_cut])).first()
     assert row.ts == dt.datetime(1970, 1, 1) and row.apppath == "" and row.logseq == 0
+
+
+def test_line_parser_equals_message_parser(spark, small):
+    from logvista.sources.broker import captured_messages, split_lines
+
+    msgs = captured_messages(spark, f"{small}/access_raw.parquet")
+    by_line = parse.parse_access_lines(split_lines(msgs))
+    by_message = parse.parse_access_messages(msgs)
+    assert sorted(map(str, by_line.collect())) == sorted(map(str, by_message.collect()))
