@@ -17,6 +17,8 @@ from logvista.session import new_run_dir
 
 #: A word: a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Lowers the case of ASCII letters in UTF-8 text.
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def table(spark, folder: str, name: str) -> DataFrame:
@@ -31,6 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside_text(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts.
+
+    It grows with the corpus, so it is not broadcast; and as the hashed side it
+    saves sorting the texts.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def ranked(df: DataFrame, group: list[str], order: list[str], rank: str = "rank") -> DataFrame:
     """Number the rows of each group from 0 without gaps, in the given order.
 

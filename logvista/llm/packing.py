@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvista.llm.common import per_batch, ranked, stored, table
+from logvista.llm.common import LOWER, per_batch, ranked, stored, table
 
 SEQUENCE_TOKENS = 2048
 #: Words kept in a worker's memory; the table starts anew beyond it.
@@ -25,8 +25,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 class WordEncoder:
     """Token ids of texts, put together from the ids of their words.
 
-    The tokenizer splits at white space before it merges characters, so a text's
-    ids are its words' ids in a row. Each word is encoded once and kept.
+    The tokenizer lowers the case and splits at white space, and between letters
+    and punctuation, before it merges characters. So a text's ids are its words'
+    ids in a row, and each word is encoded once and kept.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -36,11 +37,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
         (self.between,) = self._ids(BETWEEN)
+        self.marks = {mark: self._ids(mark).tobytes() for mark in (b".", b",")}
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
+        (encoded,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Encode new words in one call; those that hold the separator go one by one."""
         plain = [w for w in words if BETWEEN not in w]
         if plain:
@@ -58,11 +61,16 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for null."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [(t or b"").split() for t in texts]
+        # Names of special tokens, which hold this mark, are known in their own case only.
+        split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in (t or b"" for t in texts)]
         new: set[bytes] = set()
         for words in split:
             new.update(words)
-        self._learn([w for w in new if w not in self.known])
+        new = {w for w in new if w not in self.known}
+        marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        self._learn({w for w in (new - marked) | {w[:-1] for w in marked} if w not in self.known})
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

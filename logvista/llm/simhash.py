@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from logvista.llm.common import (connected_components, key_runs, per_batch, smallest_reachable, stored, table)
+from logvista.llm.common import (LOWER, beside_text, connected_components, key_runs, per_batch, smallest_reachable,
+                                 stored, table)
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -19,7 +20,6 @@ HASH_SEED = 42
 #: Population counts are taken of this many parts of a fingerprint.
 PARTS = 4
 PART_BITS = 64 // PARTS
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -145,7 +145,7 @@ def simhash_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = MO
 def first_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
     """``docs`` without near-duplicates: of each component the document with the smallest id stays."""
     kept = simhash_groups(docs, width, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(beside_text(kept), "doc_id", "left_semi")
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:
