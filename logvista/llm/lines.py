@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logvista.llm.common import stored, table
+from logvista.llm.common import beside_text, stored, table
 
 #: Lines that decide about a boundary: the one before it and the two above.
 WINDOW_LINES = 3
@@ -59,7 +59,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     chunks = lambda **kind: (with_chunks(text, **kind).select("doc_id", "version", F.inline_outer("chunks"))
                              .where("key is not null"))
     often = chunks().groupBy("key").count().where("count > 1").select("key")
-    same_key = stored(chunks(body=True).join(often, "key", "left_semi"), "chunks")
+    same_key = stored(chunks(body=True).join(beside_text(often), "key", "left_semi"), "chunks")
     place = F.struct("doc_id", "version", "first")
     earliest = same_key.groupBy("body").agg(F.min(place).alias("place")).select("place.*")
     return same_key.join(earliest, ["doc_id", "version", "first"], "left_anti").select("doc_id", "version", "first", "last")
@@ -75,7 +75,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = repeated_chunks(docs).distinct().groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("__gaps"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("__doc"), F.col("text").alias("__text"))
-    joined = rows.join(removed, (F.col("__doc") == F.col("__id")) & (F.xxhash64("__text") == F.col("__version")), "left")
+    joined = rows.join(beside_text(removed), (F.col("__doc") == F.col("__id")) & (F.xxhash64("__text") == F.col("__version")), "left")
     lines = F.split("__text", "\n", -1)
     before = lambda i: F.coalesce(F.get("__gaps", i - 1)["last"] + 1, F.lit(0))
     kept = joined.withColumn("__lines", F.when(F.col("__gaps").isNotNull(), lines)).withColumn(
