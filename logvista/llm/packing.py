@@ -15,7 +15,7 @@ from logvista.llm.common import LOWER, per_batch, ranked, stored, table
 
 SEQUENCE_TOKENS = 2048
 #: Words kept in a worker's memory; the table starts anew beyond it.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Stands between words that are encoded together.
 BETWEEN = b"|"
 
@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOK
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(per_batch(cut), PIECES)
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(per_batch(cut, 200), PIECES)
 
 
 class OpenLengths:
