@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DOTTED = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
-_CIDR = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+/[0-9]+$"
+_DOTTED = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
+_CIDR = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+/[0-9]+\z"
 
 
 def _fold_octets(text: Column) -> Column:

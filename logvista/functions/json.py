@@ -35,10 +35,19 @@ def first_header_value(headers: Column, name: str) -> Column:
     return F.coalesce(F.try_element_at(match["values"], F.lit(1)), F.lit(""))
 
 
+# Standard JSON only: no single quotes, and no NaN or Infinity as a number.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """True when the text holds one JSON value and nothing after it, which ``from_json`` doesn't check."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    probe = F.from_json(text, schemas.JSON_OBJECT_PROBE)
-    return probe["_corrupt_record"].isNull() & text.isNotNull()
+    """True when the text is one JSON object and nothing else."""
+    probe = F.from_json(text, schemas.JSON_OBJECT_PROBE, STRICT)
+    return probe["_corrupt_record"].isNull() & text.isNotNull() & is_one_value(text)
 
 
 def text_or_empty(col: Column) -> Column:
@@ -46,4 +55,4 @@ def text_or_empty(col: Column) -> Column:
 
 
 def number_or_zero(col: Column, type_name: str) -> Column:
-    return F.coalesce(col, F.lit(0).cast(type_name))
+    return F.coalesce(col.try_cast(type_name), F.lit(0).cast(type_name))

@@ -31,9 +31,10 @@ def seconds_to_timestamp(seconds: Column, unit: str) -> Column:
 
     ``unit`` is 'ms' or 'us'. NULL input, or a value out of range, gives NULL.
     """
-    scale, make = (1000.0, F.timestamp_millis) if unit == "ms" else (1_000_000.0, F.timestamp_micros)
+    scale, make, most = ((1000.0, F.timestamp_millis, _MAX_MILLIS) if unit == "ms"
+                         else (1_000_000.0, F.timestamp_micros, _MAX_MILLIS * 1000))
     scaled = seconds * F.lit(scale)
-    ok = scaled.isNotNull() & (F.abs(scaled) < F.lit(float(_MAX_MILLIS)))
+    ok = scaled.isNotNull() & (F.abs(scaled) < F.lit(float(most)))
     return F.when(ok, make(scaled.cast("bigint")))
 
 

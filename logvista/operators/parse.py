@@ -32,7 +32,8 @@ def _object_or_null(text: Column, parsed: Column) -> Column:
     object keeps its other fields.
     """
     flagged = parsed[schemas.CORRUPT].isNotNull()
-    return F.when(parsed.isNotNull() & (~flagged | jf.is_json_object(text)), parsed)
+    whole = F.when(flagged, jf.is_json_object(text)).otherwise(jf.is_one_value(text))
+    return F.when(parsed.isNotNull() & whole, parsed)
 
 
 def _access_fields(j: Column) -> list[Column]:
@@ -61,7 +62,7 @@ def parse_access_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     Columns named in ``keep`` (e.g. ``kafka_ts``) are carried along.
     """
     keep = keep or []
-    parsed = lines.select(*keep, "line", F.from_json("line", ACCESS_READ).alias("j"))
+    parsed = lines.select(*keep, "line", F.from_json("line", ACCESS_READ, jf.STRICT).alias("j"))
     return _typed_requests(parsed, keep)
 
 
@@ -75,7 +76,7 @@ def parse_access_messages(messages: DataFrame, keep: list[str] | None = None) ->
     """
     keep = keep or []
     records = F.transform(F.split(F.col("value"), "\n", -1),
-                          lambda line: F.struct(line.alias("line"), F.from_json(line, ACCESS_READ).alias("j")))
+                          lambda line: F.struct(line.alias("line"), F.from_json(line, ACCESS_READ, jf.STRICT).alias("j")))
     exploded = messages.select(*keep, F.explode(records).alias("r")).select(*keep, "r.line", "r.j")
     return _typed_requests(exploded, keep)
 
@@ -94,7 +95,7 @@ def access_line_rejects(messages: DataFrame) -> DataFrame:
     object whose ``msg`` is absent or not exactly 'handled request'.
     """
     lines = split_lines(messages)
-    msg = F.from_json("line", schemas.ACCESS_LINE)["msg"]
+    msg = F.from_json("line", schemas.ACCESS_LINE, jf.STRICT)["msg"]
     reason = (F.when(~jf.is_json_object(F.col("line")), F.lit("not_json"))
               .when(msg.isNull() | (msg != HANDLED), F.lit("other_msg")))
     return (lines.select("topic", "kafka_partition", "kafka_offset", "line_no", "line",
@@ -120,14 +121,14 @@ def parse_app_messages(messages: DataFrame, keep: list[str] | None = None) -> Da
     A value that is not a JSON object gives a row of defaults at the epoch.
     """
     keep = keep or []
-    parsed = messages.select(*keep, "value", F.from_json("value", APP_READ).alias("j"))
+    parsed = messages.select(*keep, "value", F.from_json("value", APP_READ, jf.STRICT).alias("j"))
     objects = parsed.select(*keep, _object_or_null(F.col("value"), F.col("j")).alias("j"))
     return objects.select(*keep, *_app_fields(F.col("j")))
 
 
 def app_time_rejects(messages: DataFrame) -> DataFrame:
     """App messages stored at the epoch because the payload or its time is unusable."""
-    time_parts = F.from_json("value", schemas.APP_MESSAGE)["time"]
+    time_parts = F.from_json("value", schemas.APP_MESSAGE, jf.STRICT)["time"]
     _, usable = tf.day_of_year_timestamp(time_parts)
     reason = (F.when(~jf.is_json_object(F.col("value")), F.lit("not_json"))
               .when(~usable, F.lit("bad_time")))
@@ -148,7 +149,8 @@ def _system_fields(j: Column) -> list[Column]:
         jf.text_or_empty(j["module_path"]).alias("module_path"),
         jf.text_or_empty(j["file"]).alias("file"),
         jf.number_or_zero(j["line"], "int").alias("line"),
-        F.coalesce(j["fields"], F.create_map().cast("map<string,string>")).alias("fields"),
+        F.coalesce(F.transform_values(j["fields"], lambda _, value: F.coalesce(value, F.lit("null"))),
+                   F.create_map().cast("map<string,string>")).alias("fields"),
         jf.text_or_empty(j["span_id"]).alias("span_id"),
     ]
 
@@ -156,7 +158,7 @@ def _system_fields(j: Column) -> list[Column]:
 def parse_system_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One typed system log row per message; ``ts`` is truncated to microseconds."""
     keep = keep or []
-    parsed = messages.select(*keep, "value", F.from_json("value", SYSTEM_READ).alias("j"))
+    parsed = messages.select(*keep, "value", F.from_json("value", SYSTEM_READ, jf.STRICT).alias("j"))
     objects = parsed.select(*keep, _object_or_null(F.col("value"), F.col("j")).alias("j"))
     return objects.select(*keep, *_system_fields(F.col("j")))
 

@@ -62,19 +62,14 @@ def choose_bucket_bits(ranges: DataFrame, start: str, end: str,
 
     Dense address space (many small blocks in one /16) makes every lookup scan
     a long candidate array; finer buckets shorten it at the cost of exploding
-    wide ranges into more entries. One aggregation over the range table
-    counts the ranges starting in each bucket at every width tried, plus the
-    wide ranges that cross into other buckets.
+    wide ranges into more entries. Each width tried, from the coarsest on, takes
+    one count of the ranges that touch each bucket.
     """
     valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    per_width = []
-    for bits in AUTO_BUCKET_BITS:
-        starts = valid.groupBy(F.shiftright(F.col(start), bits).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-        crossing = valid.where(F.shiftright(F.col(start), bits) != F.shiftright(F.col(end), bits)).count()
-        busiest = starts.agg(F.max("_n")).first()[0] or 0
-        per_width.append((bits, busiest + crossing))
-    for bits, load in per_width:
-        if load <= max_load:
+    for bits in AUTO_BUCKET_BITS[:-1]:
+        touched = F.explode(F.sequence(F.shiftright(F.col(start), bits), F.shiftright(F.col(end), bits)))
+        busiest = valid.select(touched.alias("_b")).groupBy("_b").count().agg(F.max("count")).first()[0] or 0
+        if busiest <= max_load:
             return bits
     return AUTO_BUCKET_BITS[-1]
 
@@ -192,20 +187,17 @@ def floor_segments(ranges: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataF
     segment ``[start, least(end, next_start - 1)]`` carries the range's
     ``geoname_id`` and any address outside every segment has none.
 
-    One window pass per address bucket finds both the first row of each start
-    and the next distinct start (a RANGE frame beginning one above the current
-    start). The last start of a bucket takes the first start of the next
-    non-empty bucket from a table of bucket minima, whose size is bounded by
+    Rows are first reduced to one per start; the next start is then the next row
+    of the address bucket. The last start of a bucket takes the first start of the
+    next non-empty bucket from a table of bucket minima, whose size is bounded by
     the bucket count.
     """
     keyed = ranges.select("network_start", "network_end", "geoname_id", "line_no",
                           F.shiftright(F.col("network_start"), segment_bits).alias("_hb"))
-    by_start = Window.partitionBy("_hb", "network_start").orderBy("line_no")
-    after = (Window.partitionBy("_hb").orderBy("network_start")
-             .rangeBetween(1, Window.unboundedFollowing))
-    ranked = keyed.select("*", F.row_number().over(by_start).alias("_rn"),
-                          F.min("network_start").over(after).alias("_next"))
-    firsts = ranked.where(F.col("_rn") == 1)
+    firsts = (keyed.groupBy("_hb", "network_start")
+              .agg(F.min_by(F.struct("network_end", "geoname_id", "line_no"), "line_no").alias("_first"))
+              .select("_hb", "network_start", "_first.*")
+              .withColumn("_next", F.lead("network_start").over(Window.partitionBy("_hb").orderBy("network_start"))))
     minima = keyed.groupBy("_hb").agg(F.min("network_start").alias("_min"))
     next_min = minima.select(
         "_hb", F.lead("_min").over(Window.orderBy("_hb")).alias("_next_bucket_min"))

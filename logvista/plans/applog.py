@@ -59,7 +59,9 @@ def trace_app_requests(app: DataFrame, info_rows: DataFrame, apppath: str,
     """
     paged = topk.page_rows(app.where(F.col("apppath") == apppath), offset, n, "ts",
                            ["request_id", "logseq", "message"])
-    return attach_requests(paged, info_rows, schemas.ACCESS_COLUMNS)
+    # The page has ``n`` rows at most, so its ids can meet the whole log without moving it.
+    wanted = F.broadcast(paged.select("request_id").distinct())
+    return attach_requests(paged, info_rows.join(wanted, "request_id", "left_semi"), schemas.ACCESS_COLUMNS)
 
 
 def orphan_app_lines(app: DataFrame, info_rows: DataFrame) -> DataFrame:

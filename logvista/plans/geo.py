@@ -66,7 +66,7 @@ def register_geo_function(spark: SparkSession, ranges: DataFrame, name: str = "g
     table.createOrReplaceTempView(view)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}_ipv4_num(ip STRING) RETURNS BIGINT
-        RETURN CASE WHEN ip RLIKE '^[0-9]+\\\\.[0-9]+\\\\.[0-9]+\\\\.[0-9]+$'
+        RETURN CASE WHEN ip RLIKE '^[0-9]+\\\\.[0-9]+\\\\.[0-9]+\\\\.[0-9]+\\\\z'
                      AND try_cast(split_part(ip, '.', 1) AS BIGINT) <= 255
                      AND try_cast(split_part(ip, '.', 2) AS BIGINT) <= 255
                      AND try_cast(split_part(ip, '.', 3) AS BIGINT) <= 255
@@ -134,14 +134,12 @@ def daily_requests_by_country(rows: DataFrame, prefixes: DataFrame, locations: D
                               locale: str = "en") -> DataFrame:
     """Requests and distinct client addresses per UTC day and client country.
 
-    Requests are first reduced to one row per (day, place, ip) with a count;
-    only that reduced table meets the location names.
+    Requests are first reduced to one row per (day, ip) with a count; only that
+    reduced table meets the address blocks and the location names.
     """
-    located = prefix_attributes(rows.select("ts", "ip", "ip_num"), prefixes, "ip_num",
-                                keep_match_flag=True)
-    reduced = (located.select(tf.utc_day("ts").alias("day"),
-                              F.when(F.col("_matched"), F.col("geoname_id")).alias("_geoid"), "ip")
-               .groupBy("day", "_geoid", "ip").agg(F.count(F.lit(1)).alias("_n")))
+    clients = (rows.groupBy(tf.utc_day("ts").alias("day"), "ip", "ip_num").agg(F.count(F.lit(1)).alias("_n")))
+    reduced = (prefix_attributes(clients, prefixes, "ip_num", keep_match_flag=True)
+               .select("day", "ip", "_n", F.when(F.col("_matched"), F.col("geoname_id")).alias("_geoid")))
     names = (locations.where(F.col("locale_code") == locale)
              .select(F.col("geoname_id").alias("_geoid"), "country_iso_code"))
     joined = reduced.join(names, "_geoid", "left")

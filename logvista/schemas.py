@@ -28,7 +28,7 @@ HEADER_LIST = T.ArrayType(T.StructType([
 
 ACCESS_LINE = T.StructType([
     T.StructField("msg", S), T.StructField("ts", D), T.StructField("duration", D),
-    T.StructField("user_id", S), T.StructField("status", I), T.StructField("size", L),
+    T.StructField("user_id", S), T.StructField("status", D), T.StructField("size", D),
     T.StructField("request", T.StructType([
         T.StructField("remote_addr", S), T.StructField("proto", S), T.StructField("method", S),
         T.StructField("host", S), T.StructField("uri", S), T.StructField("headers", HEADER_MAP),

@@ -55,13 +55,13 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: li
 
     Offsets are tracked in the query checkpoint, so a restart resumes where the
     last committed micro-batch ended (at-least-once from the broker, made
-    exactly-once by idempotent sinks).
+    exactly-once by idempotent sinks). Messages that the broker has dropped before
+    they were read stop the query with an error.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
