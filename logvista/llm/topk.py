@@ -51,10 +51,11 @@ def cover_tree(points: np.ndarray) -> tuple[Node, np.ndarray]:
             return node
         nearest, part, centres = distance, np.zeros(len(own), np.int64), [centre]
         while len(centres) < CHILDREN and nearest.max() > 0:
-            centres.append(own[nearest.argmax()])
+            centres.append(own[nearest.argmax()].copy())
             far = np.linalg.norm(own - centres[-1], axis=1)
             part[far < nearest] = len(centres) - 1
             nearest = np.minimum(far, nearest)
+        del own  # else every level of the tree would hold its points
         by_part = np.argsort(part, kind="stable")
         order[start:end] = order[start:end][by_part]
         ends = start + np.cumsum(np.bincount(part, minlength=len(centres)))
