@@ -161,3 +161,19 @@ def test_page_layout():
     assert page_text.page_text(html) == want
     assert page_text.page_text(None) is None and page_text.page_text("") == ""
     assert page_text.page_text("<div>" * 50_000 + "deep") == "deep"
+
+
+def test_tree_search_matches_brute_force_with_small_leaves(monkeypatch):
+    monkeypatch.setattr(topk, "LEAF", 3)
+    monkeypatch.setattr(topk, "SCORED_ROWS", 8)
+    random = np.random.default_rng(0)
+    for _ in range(30):
+        data = random.integers(-3, 4, (random.integers(1, 200), random.integers(1, 5))).astype(float)
+        ids, k = random.integers(0, 150, len(data)), int(random.integers(1, 12))
+        asked, first = np.unique(ids[: len(ids) // 2 + 1], return_index=True)
+        got = topk.search(asked, data[first], ids, data, k)
+        want = []
+        for name, query in zip(asked, data[first]):
+            scores = [(-int(query @ row), int(i)) for i, row in zip(ids, data) if i != name]
+            want += [(int(name), i, -s) for s, i in sorted(scores)[:k]]
+        assert sorted(map(tuple, got.to_numpy().tolist())) == sorted(want)
