@@ -20,6 +20,10 @@ TARGET_RECALL = 0.99
 #: Vectors wanted in a cell of the product grid.
 CELL_VECTORS = 64
 MOST_CENTRES = 512
+#: Vectors of one cell's left centre that meet in a task, about; more are split into tiles.
+TILE_VECTORS = 8192
+#: Pairs of vectors compared at once.
+COMPARED_PAIRS = 1 << 21
 
 
 @dataclass
@@ -90,6 +94,29 @@ def _usable(vector: Column) -> Column:
     return F.coalesce((size > 0) & (size < float("inf")) & ~F.isnan(size), F.lit(False))
 
 
+def tiled(placed: DataFrame, sizes: DataFrame, tile: int) -> DataFrame:
+    """Split the groups (``label``, ``cell``) of more than ``tile`` rows into tiles of bounded size.
+
+    The rows of such a group are dealt into parts, and tile (a, b) compares the
+    guests of part a with those at home in part b. So every pair meets once, and
+    no group of near-copies is gathered in one task. ``sizes`` counts the ``rows`` of
+    each group; those too large are at most one for every ``tile`` rows, so they can
+    be broadcast. Adds ``a``, ``b`` and ``part``.
+    """
+    large = sizes.where(F.col("rows") > tile).select(
+        F.col("label").alias("l"), F.col("cell").alias("c"), F.ceil(F.col("rows") / tile).cast("int").alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    pair = lambda a, b: F.struct(a.cast("int").alias("a"), b.cast("int").alias("b"))
+    others = F.sequence(F.lit(0), parts - 1)
+    as_guest = F.transform(others, lambda other: pair(F.col("part"), other))
+    at_home = F.transform(F.filter(others, lambda other: (F.col("left") == F.col("cell")) & (other != F.col("part"))),
+                          lambda other: pair(other, F.col("part")))
+    return (placed.join(F.broadcast(large), (F.col("label") == F.col("l")) & (F.col("cell") == F.col("c")), "left")
+            .withColumn("part", F.pmod(F.xxhash64("rep"), parts).cast("int"))
+            .select(*placed.columns, "part", F.explode(F.concat(as_guest, at_home)).alias("tile"))
+            .select(*placed.columns, "part", "tile.*"))
+
+
 def link_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
     """Links between distinct vectors of equal label with at least the given cosine.
 
@@ -107,16 +134,27 @@ def link_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE, recall: fl
     sample = np.array([r[0] for r in rows.orderBy(F.xxhash64("rep")).limit(SAMPLE_VECTORS).select("embedding").collect()], np.float64)
     index = fit_index(sample / np.linalg.norm(sample, axis=1, keepdims=True), total, least_cosine, recall)
 
+    def reached(column: pd.Series) -> tuple[np.ndarray, ...]:
+        """Unit vectors, their distances to both halves' centres, and the left centres within reach."""
+        vectors = np.array(column.tolist(), np.float64)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        a, b = index.distances(vectors)
+        near = a + b.min(1)[:, None] <= index.reach
+        near[np.arange(len(a)), a.argmin(1)] = True
+        return vectors, a, b, near
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                at, cell = np.nonzero(reached(frame["embedding"])[-1])
+                yield pd.DataFrame({"label": frame["label"].to_numpy()[at], "cell": cell}).value_counts().reset_index(name="rows")
+
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if not len(frame):
                 continue
-            vectors = np.array(frame.pop("embedding").tolist(), np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            a, b = index.distances(vectors)
+            vectors, a, b, near = reached(frame.pop("embedding"))
             left, right = a.argmin(1), b.argmin(1)
-            near = a + b.min(1)[:, None] <= index.reach
-            near[np.arange(len(a)), left] = True
             at, cell = np.nonzero(near)
             visited = b[at] <= (index.reach - a[at, cell])[:, None]
             home = cell == left[at]
@@ -129,17 +167,22 @@ def link_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE, recall: fl
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         vectors, cell = _matrix(frame["vector"]), int(frame["cell"].iloc[0])
         rep, copies, left, right = (frame[c].to_numpy() for c in ("rep", "copies", "left", "right"))
-        guests = np.repeat(np.arange(len(frame)), frame["visits"].map(len))
-        visited = np.concatenate(frame["visits"].to_list())
+        is_guest, is_home = frame["part"] == frame["a"], (left == cell) & (frame["part"] == frame["b"]).to_numpy()
+        visits = frame["visits"][is_guest]
+        if not len(visits) or not is_home.any():
+            return pd.DataFrame({"node": [], "other": [], "links": []}, dtype="int64")
+        guests = np.repeat(np.flatnonzero(is_guest), visits.map(len))
+        visited = np.concatenate(visits.to_list())
         links, a, b = np.zeros(len(frame), np.int64), [], []
-        for column in np.unique(right[left == cell]):
-            home, here = np.flatnonzero((left == cell) & (right == column)), guests[visited == column]
-            for start in range(0, len(here), 4096):
-                i, j = np.nonzero(vectors[here[start:start + 4096]] @ vectors[home].T >= least_cosine)
-                i, j = here[start:start + 4096][i], home[j]
-                x, y = index.distances(vectors[j])
-                pair = np.arange(len(j))
-                mutual = x[pair, left[i]] + y[pair, right[i]] <= index.reach
+        for column in np.unique(right[is_home]):
+            home, here = np.flatnonzero(is_home & (right == column)), guests[visited == column]
+            x, y = index.distances(vectors[home])
+            step = max(1, COMPARED_PAIRS // len(home))
+            for start in range(0, len(here), step):
+                some = here[start:start + step]
+                i, at = np.nonzero(vectors[some] @ vectors[home].T >= least_cosine)
+                i, j = some[i], home[at]
+                mutual = x[at, left[i]] + y[at, right[i]] <= index.reach
                 mutual |= (left[i] == cell) & (right[i] == column)
                 once = (rep[i] != rep[j]) & (~mutual | (rep[i] < rep[j]))
                 i, j = i[once], j[once]
@@ -154,8 +197,10 @@ def link_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE, recall: fl
         return pd.concat([pd.DataFrame({"node": rep[some], "other": None, "links": links[some]}),
                           pd.DataFrame({"node": rep[a], "other": rep[b], "links": 0})]).astype({"other": "Int64"})
 
+    sizes = (rows.select("label", "embedding").mapInPandas(count, "label int, cell int, rows long")
+             .groupBy("label", "cell").agg(F.sum("rows").alias("rows")))
     placed = rows.select("label", "rep", "copies", "embedding").mapInPandas(place, schema)
-    return placed.groupBy("label", "cell").applyInPandas(compare, "node long, other long, links long")
+    return tiled(placed, sizes, TILE_VECTORS).groupBy("label", "cell", "a", "b").applyInPandas(compare, "node long, other long, links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:

@@ -177,3 +177,16 @@ def test_tree_search_matches_brute_force_with_small_leaves(monkeypatch):
             scores = [(-int(query @ row), int(i)) for i, row in zip(ids, data) if i != name]
             want += [(int(name), i, -s) for s, i in sorted(scores)[:k]]
         assert sorted(map(tuple, got.to_numpy().tolist())) == sorted(want)
+
+
+def test_near_copies_in_one_large_cell_are_all_linked(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_VECTORS", 50)
+    monkeypatch.setattr(vectors, "COMPARED_PAIRS", 1000)
+    draw = np.random.default_rng(3)
+    data = np.concatenate([draw.normal(size=8) + 0.15 * draw.normal(size=(300, 8)), draw.normal(size=(200, 8))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(data)]
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    found = np.array([r.n_links for r in got.orderBy("vec_id").collect()])
+    assert (found <= want).all() and found.sum() >= 0.97 * want.sum() and want.max() > 100
