@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logvista.llm.common import LOWER, per_batch, ranked, stored, table
 
 SEQUENCE_TOKENS = 2048
-#: Words kept in a worker's memory; the table starts anew beyond it.
+#: Words kept in a worker's memory; beyond it, only those that the texts at hand use again stay.
 CACHED_WORDS = 300_000
 #: Stands between words that are encoded together.
 BETWEEN = b"|"
@@ -59,13 +59,13 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for null."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         # Names of special tokens, which hold this mark, are known in their own case only.
         split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in (t or b"" for t in texts)]
         new: set[bytes] = set()
         for words in split:
             new.update(words)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {w: self.known[w] for w in new if w in self.known}
         new = {w for w in new if w not in self.known}
         marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
         self._learn({w for w in (new - marked) | {w[:-1] for w in marked} if w not in self.known})
