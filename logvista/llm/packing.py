@@ -4,24 +4,37 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 from logvista.llm.common import LOWER, per_batch, ranked, stored, table
 
 SEQUENCE_TOKENS = 2048
-#: Words kept in a worker's memory; beyond it, only those that the texts at hand use again stay.
+#: Words kept in a worker's memory, half of them in the newer table.
 CACHED_WORDS = 300_000
 #: Stands between words that are encoded together.
 BETWEEN = b"|"
+#: Closes a token that ends a word.
+WORD_END = "</w>"
+#: Marks at a word's end that have ids of their own after a letter or digit.
+CLOSING = b".,;:!?*&%$#)"
+#: Up to here, all versions of Unicode agree on what is a letter.
+SETTLED = "\u052f"
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+def lowered(word: bytes) -> str:
+    """A word in small letters; one capital becomes a letter and a mark."""
+    return word.decode("utf-8", "replace").lower()
+
+
 class WordEncoder:
     """Token ids of texts, put together from the ids of their words.
 
@@ -32,48 +45,82 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
-        (self.between,) = self._ids(BETWEEN)
-        self.marks = {mark: self._ids(mark).tobytes() for mark in (b".", b",")}
+        self.older: dict[bytes, bytes] = {}
+        (self.between,) = self._ids(self.tokenizer, BETWEEN)
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoded,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+        (encoded,) = tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)
         return np.array(encoded.ids, "<u4")
 
+    def _unknown(self, words: set[bytes]) -> set[bytes]:
+        """Words in neither table; those in the older one move to the newer."""
+        unseen = words.difference(self.known)
+        again = {w for w in unseen if w in self.older}
+        self.known.update((w, self.older[w]) for w in again)
+        return unseen - again
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Keep each word's ids, which end before ``ends``; ``gap`` ids stand between words."""
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = data[start:end]
+            start = end + 4 * gap
+
     def _learn(self, words: set[bytes]) -> None:
-        """Encode new words in one call; those that hold the separator go one by one."""
-        plain = [w for w in words if BETWEEN not in w]
-        if plain:
-            ids = self._ids((b" " + BETWEEN + b" ").join(plain))
-            ends = np.append(np.flatnonzero(ids == self.between), len(ids)).tolist()
-            data, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self.known[word] = data[4 * start:4 * end]
-                start = end + 1
-        for word in words:
-            if BETWEEN in word:
-                self.known[word] = self._ids(word).tobytes()
+        """Encode new words, all of a kind in one call.
+
+        A word of letters only ends where a token does that closes words; small ASCII
+        letters need no preparation either. Other words may fall into several parts,
+        so a separator stands between them; those that hold it go one by one.
+        """
+        plain = [w for w in words if w.isalpha() and w.islower()]
+        others = words.difference(plain)
+        letters = [w for w in others if (text := lowered(w)).isalpha() and max(text) <= SETTLED]
+        for tokenizer, own in ((self.plain, plain), (self.tokenizer, letters)):
+            if own:
+                ids = self._ids(tokenizer, b" ".join(own))
+                self._keep(own, ids, np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        others.difference_update(letters)
+        apart = [w for w in others if BETWEEN not in w]
+        if apart:
+            ids = self._ids(self.tokenizer, (b" " + BETWEEN + b" ").join(apart))
+            self._keep(apart, ids, np.append(np.flatnonzero(ids == self.between), len(ids)), 1)
+        for word in others.difference(apart):
+            self.known[word] = self._ids(self.tokenizer, word).tobytes()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for null."""
         # Names of special tokens, which hold this mark, are known in their own case only.
         split = [(t if b"<|" in t else t.translate(LOWER)).split() for t in (t or b"" for t in texts)]
-        new: set[bytes] = set()
-        for words in split:
-            new.update(words)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in new if w in self.known}
-        new = {w for w in new if w not in self.known}
-        marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        self._learn({w for w in (new - marked) | {w[:-1] for w in marked} if w not in self.known})
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[word[-1:]]
+        if len(self.known) > CACHED_WORDS // 2:
+            self.older, self.known = self.known, {}
+        new = self._unknown(set().union(*split))
+        ended = {}
+        for word in new:
+            stem = word.rstrip(CLOSING)
+            if len(stem) < len(word) and (stem[-1:].isalnum() or (last := lowered(stem)[-1:]).isalnum() and last <= SETTLED):
+                ended[word] = stem, word[len(stem):]
+        parts = {part for both in ended.values() for part in both}
+        self._learn(self._unknown(parts.union(new.difference(ended))))
+        for word, (stem, marks) in ended.items():
+            self.known[word] = self.known[stem] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker's encoder, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Token ids of each document and a closing ``end_id``, cut into pieces of at most ``limit``.
 
@@ -83,14 +130,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOK
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    encoders: list[WordEncoder] = []
-
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not encoders:
-            encoders.append(WordEncoder(tokenizer_file))
         rows = []
         for doc, ids in zip(batch.column("doc_id").to_pylist(),
-                            encoders[0].encode(batch.column("text").to_pylist()), strict=True):
+                            word_encoder(tokenizer_file).encode(batch.column("text").to_pylist()), strict=True):
             ids += end
             rows += [(doc, n, at // 4, min(4 * limit, len(ids) - at) // 4, ids[at:at + 4 * limit])
                      for n, at in enumerate(range(0, len(ids), 4 * limit))]

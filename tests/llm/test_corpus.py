@@ -82,6 +82,18 @@ def test_odd_words_encode_like_the_whole_text():
         assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == want
 
 
+def test_random_words_encode_like_the_whole_text(monkeypatch):
+    """Capitals that grow in small letters, combining marks, digits and marks in any order; the word tables turn over."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 400)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = np.random.default_rng(5)
+    signs = list("aabbesStT'..,;!?&$)(| \t\n\u00a0\u0130\u00e9\u0301\u03a3\u00df1\u00b2\u0660\u4e2d\u037e-<>")
+    for _ in range(60):
+        texts = ["".join(rng.choice(signs, 200)) for _ in range(5)]
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])] == want
+
+
 def test_fingerprint_groups(spark, docs):
     got = {r.doc_id: r for r in simhash.simhash_groups(docs).collect()}
     assert len(got) == 13 and got[11].component_id == 1
