@@ -3,7 +3,7 @@
 * :func:`enrich_stream` adds longest-prefix geolocation attributes from a
   blocks database that is reloaded when older than ``refresh_seconds``.
 * :func:`screen_stream` flags requests inside blocklist ranges in force at
-  the message's arrival time (stream-static join on address buckets).
+  the message's arrival time; the blocklist is reloaded in the same way.
 * :func:`trace_stream` attaches stored HTTP requests to app log lines as they
   arrive (stream-static join on the request id).
 """
@@ -22,6 +22,9 @@ from logvista.plans import applog, blocklist
 from logvista.plans.geo import PREFIX_MISS_DEFAULTS
 from logvista.sources import geo
 
+#: Columns of the flagged requests that :func:`screen_stream` writes.
+FLAGGED = ("arrival timestamp, ts timestamp, host string, remote_addr string, ip string, ip_num bigint, "
+           "ranges bigint, batch_id bigint")
 ENRICHED_COLUMNS = ["ts", "host", "remote_addr", "uri", "ip"] + geo.PREFIX_ATTRS
 
 
@@ -87,31 +90,38 @@ def enrich_stream(messages: DataFrame, load_blocks: Callable[[], DataFrame], out
     return writer.start()
 
 
-def screen_stream(messages: DataFrame, blocklist_df: DataFrame, output_path: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+def screen_stream(messages: DataFrame, load_blocklist: Callable[[], DataFrame], output_path: str,
+                  checkpoint: str, refresh_seconds: float = 300, available_now: bool = True,
+                  reloader: StaleReloader | None = None) -> StreamingQuery:
     """Flag each request whose address is in a 4-byte range in force at arrival.
 
     In force: ``added_at <= arrival`` and a non-NULL ``expiry >= arrival``,
-    where arrival is the broker time of the message. Only flagged rows are
-    written (file sink, exactly-once through the checkpoint).
+    where arrival is the broker time of the message. ``load_blocklist`` returns
+    the current blocklist, which is reloaded like the blocks of
+    :func:`enrich_stream`, so ranges added while the stream runs take effect.
+    Only flagged rows are written, and a replayed batch adds nothing.
     """
+    reloader = reloader or StaleReloader(
+        lambda: rangejoin.containment_table(blocklist.ipv4_ranges(load_blocklist()), "lo", "hi", ["added_at", "expiry"]),
+        refresh_seconds)
     requests = parse.parse_access_messages(messages, keep=["kafka_ts"])
-    rows = parse.with_request_fields(requests).select(
-        F.col("kafka_ts").alias("arrival"), "ts", "host", "remote_addr", "ip", "ip_num")
     arrival = F.col("arrival")
-    # Build the blocklist's bucket table once; every micro-batch joins the stored copy.
-    built = rangejoin.containment_table(blocklist.ipv4_ranges(blocklist_df), "lo", "hi", ["added_at", "expiry"])
-    buckets = rangejoin.BucketTable(built.table.checkpoint(eager=True), built.entries, built.bucket_bits)
-    with_cands = rangejoin.attach_candidates(rows, "ip_num", buckets)
-    in_force = rangejoin.count_containing(
-        F.col("_cands"), F.col("ip_num"),
-        lambda c: (c["added_at"] <= arrival) & c["expiry"].isNotNull() & (c["expiry"] >= arrival))
-    counted = with_cands.withColumn("ranges", in_force.cast("bigint")).drop("_cands")
-    flagged = counted.where(F.col("ranges") > 0)
-    writer = (flagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = parse.with_request_fields(batch).select(
+            F.col("kafka_ts").alias("arrival"), "ts", "host", "remote_addr", "ip", "ip_num")
+        with_cands = rangejoin.attach_candidates(rows, "ip_num", reloader.get())
+        in_force = rangejoin.count_containing(
+            F.col("_cands"), F.col("ip_num"),
+            lambda c: (c["added_at"] <= arrival) & c["expiry"].isNotNull() & (c["expiry"] >= arrival))
+        flagged = with_cands.withColumn("ranges", in_force.cast("bigint")).drop("_cands").where("ranges > 0")
+        (flagged.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(output_path))
+
+    writer = requests.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(output_path)
+    return writer.start()
 
 
 def trace_stream(app_messages: DataFrame, stored_requests: DataFrame, output_path: str,
