@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from heapq import heapify, heapreplace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -72,25 +73,58 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int, most_bins: int | None
     return places
 
 
+def emptiest_first(sizes: np.ndarray, bins: int) -> np.ndarray:
+    """Bin of each item if every one, in the given order, enters the bin that holds least."""
+    held = [(0, i) for i in range(bins)]
+    heapify(held)
+    places = np.empty(len(sizes), np.int64)
+    for i, size in enumerate(sizes.tolist()):
+        filled, places[i] = held[0]
+        heapreplace(held, (filled + size, int(places[i])))
+    return places
+
+
 def smallest_equal_bins(sizes: np.ndarray, bins: int) -> np.ndarray:
-    """Bins of the least capacity for which best-fit decreasing needs no more than ``bins``."""
-    if not len(sizes):
-        return np.empty(0, np.int64)
-    order = np.argsort(-sizes, kind="stable")
-    fall = sizes[order]
-    low = max(int(fall[0]), -(-int(sizes.sum()) // bins))
+    """Bins of the least capacity for which best-fit decreasing needs no more than ``bins``.
+
+    Items must come in decreasing order of size. Where they are too coarse for
+    full bins, filling the emptiest bin first can leave the bins more equal; then
+    that is the result.
+    """
+    low = max(int(sizes[0]), -(-int(sizes.sum()) // bins))
     step, best = max(1, low >> 14), None
     high = low
-    while (best := best_fit_decreasing(fall, high, bins)) is None:
+    while (best := best_fit_decreasing(sizes, high, bins)) is None:
         low, high, step = high + 1, high + step, step * 2
     while low < high and high - low > high >> 20:
         middle = (low + high) // 2
-        if (found := best_fit_decreasing(fall, middle, bins)) is None:
+        if (found := best_fit_decreasing(sizes, middle, bins)) is None:
             low = middle + 1
         else:
             high, best = middle, found
+
+    def unevenness(places: np.ndarray) -> float:
+        return np.var(np.bincount(places, sizes, bins))
+
+    return min(best, emptiest_first(sizes, bins), key=unevenness)
+
+
+def equal_shards(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """Shard of each item: one above the fair share gets its own, the others share the rest equally.
+
+    Each item set apart lowers the fair share of those that remain, so the share is
+    found anew until no item exceeds it.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    fall = sizes[order]
+    alone, rest = 0, int(sizes.sum())
+    while alone < len(fall) and fall[alone] * (shards - alone) > rest:
+        rest -= int(fall[alone])
+        alone += 1
     places = np.empty(len(sizes), np.int64)
-    places[order] = best
+    places[order[:alone]] = np.arange(alone)
+    if alone < len(fall):
+        places[order[alone:]] = alone + smallest_equal_bins(fall[alone:], shards - alone)
     return places
 
 
@@ -98,12 +132,12 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Give each document a shard so that shards hold nearly equal bytes.
 
     ``docs`` has ``doc_id``, ``size`` (bytes) and ``group_key`` (long); documents
-    that share a group key stay together. Groups enter shards by best-fit
-    decreasing, with the smallest capacity that needs no more than ``shards``.
+    that share a group key stay together. A group larger than a fair share fills a
+    shard alone. The others enter the remaining shards by best-fit decreasing, with
+    the smallest capacity that needs no more than these.
     However many groups there are, one list of bounded length is packed: large
     groups (at most 16,384 can be that large) one by one, all others gathered
-    into 65,536 parcels by hash. A group larger than a fair share fills a shard
-    alone. Adds ``shard`` and ``slot`` (position in the shard, from 0, by id).
+    into 65,536 parcels by hash. Adds ``shard`` and ``slot`` (position in the shard, from 0, by id).
     """
     spark = docs.sparkSession
     docs = stored(docs.select("doc_id", "size", "group_key", *[c for c in docs.columns if c not in
@@ -114,7 +148,7 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     items = (groups.select(large.alias("large"), F.when(large, F.col("group_key"))
                            .otherwise(F.pmod("group_key", F.lit(PARCELS))).alias("item"), "bytes")
              .groupBy("large", "item").agg(F.sum("bytes").alias("bytes")).orderBy("large", "item").toPandas())
-    items["shard"] = smallest_equal_bins(items["bytes"].to_numpy(np.int64), shards).astype(np.int32)
+    items["shard"] = equal_shards(items["bytes"].to_numpy(np.int64), shards).astype(np.int32)
     shard_of = spark.createDataFrame(items[["large", "item", "shard"]], "large boolean, item long, shard int")
     alone = F.broadcast(shard_of.where("large").select(F.col("item").alias("group_key"), F.col("shard").alias("own")))
     parcels = F.broadcast(shard_of.where("not large").select(F.col("item").alias("parcel"), F.col("shard").alias("common")))

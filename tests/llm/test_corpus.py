@@ -140,6 +140,15 @@ def test_shards_keep_groups_together(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
+def test_large_groups_leave_no_shard_empty(spark):
+    rows = [(i, 100, 7 if i < 1000 else i) for i in range(3000)] + [(3000 + i, 150, 8) for i in range(200)]
+    got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, size long, group_key long"), 16).toPandas()
+    sizes = got.groupby("shard")["size"].sum().sort_values()
+    assert len(sizes) == 16 and sizes.iloc[-1] == 100_000 and sizes.iloc[-2] == 30_000
+    assert sizes.iloc[:-2].max() < 1.02 * sizes.iloc[:-2].min()
+    assert np.bincount(sharding.equal_shards(np.full(17, 5), 16)).min() == 1
+
+
 def test_vectors_match_brute_force(spark):
     pick = np.random.default_rng(1)
     base = pick.normal(size=(60, 16))
