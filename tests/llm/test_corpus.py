@@ -124,6 +124,25 @@ def test_shared_passage_inside_other_texts(spark):
     assert all(dict(rows)[r.doc_id][r.start:r.start + r.length] in passage for r in got)
 
 
+def test_every_copied_passage_is_found(spark):
+    rows = []
+    for i in range(300):
+        passage = prose(5000 + i, 50)
+        rows += [(2 * i + k, f"{prose(6000 + 2 * i + k, 70)} {passage} {prose(7000 + 2 * i + k, 70)}") for k in (0, 1)]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.removed} == set(range(1, 600, 2))
+
+
+def test_paragraphs_beyond_the_first_are_compared():
+    pick = np.random.default_rng(3)
+    key = np.repeat([5, 6], [9, 4000])
+    sketch = pick.integers(0, 1 << 62, len(key))
+    sketch[1:9] = sketch[0] ^ (1 << np.arange(8))
+    sketch[[3000, 2500]] = sketch[[50, 70]] ^ [0b1111, (1 << 60) + (1 << 40) + (1 << 20) + 1]
+    pairs = {(min(p), max(p)) for p in zip(*(x.tolist() for x in passages.neighbour_pairs(key, sketch, 4)))}
+    assert {(i, j) for j in range(9) for i in range(j)} | {(50, 3000), (70, 2500)} == pairs
+
+
 def test_quality_rejects_junk(spark):
     rows = [(i, prose(i, 80), "en") for i in range(200)] + [(300, "$$ %% ## " * 60, "en"), (301, None, "en"), (302, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
