@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
 from pyspark.sql import functions as F
-
-from logvista.llm.common import stored, table
+from pyspark.sql.types import BinaryType, DoubleType
 
 #: Hashed triplets are counted in this many buckets.
 BUCKETS = 256
@@ -24,9 +19,6 @@ STEP_DIFFERENCE, MOST_LENGTH_DIFFERENCE = 2, 80
 #: Mean difference of a bucket's quartile between two texts that have nothing in common.
 UNRELATED = 1.25
 
-COMPARED = ("doc_id long, version long, n_chars long, edited_sha256 binary, fingerprint binary, "
-            "edited_fingerprint binary, near_edited double, near_next double, first boolean")
-
 
 def triplet_counts(data: bytes) -> np.ndarray:
     """How many byte triplets of a text fall into each bucket; zeros follow its end."""
@@ -53,103 +45,35 @@ def packed(own: np.ndarray) -> bytes:
     return bytes([own[0]]) + parts.astype(np.uint8).tobytes()
 
 
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """1 for equal digests, down to 0 for those that differ like unrelated texts or more."""
-    length = min(STEP_DIFFERENCE * abs(int(one[0]) - int(other[0])), MOST_LENGTH_DIFFERENCE)
-    return max(0.0, 1 - (int(np.abs(one[1:] - other[1:]).sum()) + length) / (UNRELATED * BUCKETS))
-
-
-def edited(text: str, following: str) -> str:
-    """A text whose last third gives way to as many characters from the start of another."""
-    count = len(text) // 3
-    return text[:len(text) - count] + following[:count]
-
-
-class _Document:
-    """One text with its digest."""
-
-    def __init__(self, doc_id: int | None, version: int, text: bytes | None):
-        self.doc_id, self.version, self.text = doc_id, version, (text or b"").decode("utf-8", "surrogateescape")
-        self.digest = digest(text or b"")
-
-    def beside(self, following: _Document | None, first: bool) -> tuple:
-        """A row of ``COMPARED``; what depends on the following document is null if it isn't known."""
-        start = self.doc_id, self.version, len(self.text)
-        if following is None:
-            return *start, None, packed(self.digest), None, None, None, first
-        changed = edited(self.text, following.text).encode("utf-8", "surrogateescape")
-        other = digest(changed)
-        return (*start, hashlib.sha256(changed).digest(), packed(self.digest), packed(other),
-                likeness(self.digest, other), likeness(self.digest, following.digest), first)
-
-
-def _rows(found: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.bool_()]
-    names = [field.split()[0] for field in COMPARED.split(", ")]
-    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)], names)
-
-
-def _along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document of a sorted partition with the one after it; the last is left open."""
-    held, first = None, True
-    for batch in batches:
-        found = []
-        for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text")), strict=True):
-            document = _Document(*row)
-            if held:
-                found.append(held.beside(document, first))
-                first = False
-            held = document
-        if found:
-            yield _rows(found)
-    if held:
-        yield _rows([held.beside(None, first)])
-
+def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """1 for equal digests, down to 0 for those that differ like unrelated texts or more; row by row."""
+    length = np.minimum(STEP_DIFFERENCE * np.abs(one[:, 0] - other[:, 0]), MOST_LENGTH_DIFFERENCE)
+    quartiles = np.abs(one[:, 1:] - other[:, 1:]).sum(1)
+    return np.maximum(0, 1 - (quartiles + length) / (UNRELATED * BUCKETS))
 
-def _in_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text", "next_text")), strict=True)
-        if found := [_Document(*row).beside(_Document(None, 0, after), False) for *row, after in rows]:
-            yield _rows(found)
 
+def unpacked(prints: pd.Series) -> np.ndarray:
+    """Digests, one in each row, of packed ones."""
+    data = np.frombuffer(b"".join(prints), np.uint8).reshape(len(prints), -1)
+    quartiles = (data[:, 1:, None] >> np.array([6, 4, 2, 0], np.uint8)) & 3
+    return np.concatenate([data[:, :1], quartiles.reshape(len(prints), BUCKETS)], axis=1).astype(np.int16)
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text, and an edited version that ends in the start of the next one.
 
-    The next document is the one with the next smaller ``doc_id``; after the last
-    comes the first. Texts move once: they are range-partitioned by id, and each task
-    walks along its part. What lies across two parts, a document for each, is
-    compared in a second pass over these documents alone.
+@F.pandas_udf(BinaryType())
+def fingerprint(texts: pd.Series) -> pd.Series:
+    """Fingerprint (65 bytes) of a text given as binary; null for null.
 
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint`` and the likeness (0 to 1) of the fingerprint to the edited
-    text's (``near_edited``) and to the next document's (``near_next``). A null text counts as
-    empty; null ids come last; rows that repeat an id are ordered by a hash of
-    their text. A single document is its own next one.
+    Equal texts have equal fingerprints. The empty text has one too.
     """
-    text = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("version")]
-    rows = stored(text.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_along, COMPARED), "digests")
-    is_open = F.col("edited_sha256").isNull()
-    # One row or two for each partition.
-    ends = rows.where(is_open | F.col("first")).select("doc_id", "version", "first", is_open.alias("open")).orderBy(*order).collect()
-    firsts, lasts = [e for e in ends if e.first], [e for e in ends if e.open]
-    pairs = F.broadcast(docs.sparkSession.createDataFrame(
-        [(a.doc_id, a.version, b.doc_id, b.version) for a, b in zip(lasts, firsts[1:] + firsts[:1], strict=True)],
-        "last_id long, last_version long, first_id long, first_version long"))
-
-    def texts(of: str, name: str) -> DataFrame:
-        own = F.col("doc_id").eqNullSafe(F.col(f"{of}_id")) & (F.col("version") == F.col(f"{of}_version"))
-        return text.join(pairs, own).select(*pairs.columns, F.col("text").alias(name)).dropDuplicates(["last_id", "last_version"])
-
-    keys = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("last_id", "last_version")]
-    across = (texts("last", "text").alias("a").join(texts("first", "next_text").alias("b"), keys)
-              .select(F.col("a.last_id").alias("doc_id"), F.col("a.last_version").alias("version"), "text", "next_text"))
-    as_hex = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
-    return (rows.where(~is_open).union(across.mapInArrow(_in_pairs, COMPARED))
-            .select("doc_id", "n_chars", *as_hex, "near_edited", "near_next"))
-
-
-def fingerprint_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all ``documents``, their edited texts and how alike they are."""
-    return fingerprint_documents(table(spark, folder, "documents"))
+    return pd.Series([None if text is None else packed(digest(text)) for text in texts], dtype=object)
+
+
+@F.pandas_udf(DoubleType())
+def fingerprint_likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+    """How alike the texts of two fingerprints are, from 0 to 1; null if either is null."""
+    known = left.notna() & right.notna()
+    result = pd.Series(np.nan, left.index).astype("Float64")
+    result[:] = pd.NA
+    if known.any():
+        result[known] = likeness(unpacked(left[known]), unpacked(right[known]))
+    return result

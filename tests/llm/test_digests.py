@@ -1,5 +1,4 @@
-"""Digests on made-up texts: nulls, repeats, empty tables, and every document's neighbour across partitions."""
-import hashlib
+"""Digests on made-up texts: edits stay near, other texts stay far."""
 import random
 
 import numpy as np
@@ -13,40 +12,35 @@ def prose(seed, words):
     return " ".join("".join(pick.choice("abcdefghijé") for _ in range(pick.randint(2, 7))) for _ in range(words))
 
 
-def expected(rows):
-    """By brute force: the rows in descending order of id, each with the next one's text."""
-    ordered = sorted(rows, key=lambda r: -r[0])
-    out = {}
-    for i, (doc, text) in enumerate(ordered):
-        text, after = text or "", ordered[(i + 1) % len(ordered)][1] or ""
-        cut = len(text) // 3
-        changed = (text[:len(text) - cut] + after[:cut]).encode()
-        prints = [digests.digest(t) for t in (text.encode(), changed, after.encode())]
-        out[doc] = (len(text), hashlib.sha256(changed).hexdigest(), digests.packed(prints[0]).hex(), digests.packed(prints[1]).hex(),
-                    digests.likeness(prints[0], prints[1]), digests.likeness(prints[0], prints[2]))
-    return out
-
-
-@pytest.mark.parametrize("count", [1, 2, 60])
-def test_rows_match_brute_force(spark, count):
-    rows = [(i * 7 % 61, prose(i % 50, i * 9)) for i in range(count)]
-    rows += [(1000, None), (1001, ""), (1002, "é"), (1003, "x " * 50_000)] if count > 2 else []
-    frame = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, version string").repartition(5)
-    got = {r.doc_id: tuple(r)[1:] for r in digests.fingerprint_documents(frame).collect()}
-    assert got == expected(rows)
-
-
-def test_repeated_and_missing_ids_keep_their_rows(spark):
-    rows = [(None, "a"), (None, "a"), (None, None), (3, "b c"), (3, "b c"), (3, "other")]
-    got = digests.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len(got) == 6 and all(r.edited_sha256 and 0 <= r.near_next <= 1 for r in got)
-    assert digests.fingerprint_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
-
-
 def test_edits_stay_nearer_than_other_texts():
-    texts = [prose(i, 150) for i in range(60)]
-    own = [digests.digest(t.encode()) for t in texts]
-    changed = [digests.digest(digests.edited(t, texts[i - 1]).encode()) for i, t in enumerate(texts)]
-    near = np.array([digests.likeness(a, b) for a, b in zip(own, changed)])
-    far = np.array([digests.likeness(own[i], own[i - 1]) for i in range(60)])
-    assert near.min() > far.max() and digests.likeness(own[0], own[0]) == 1
+    texts = [prose(i, 150).encode() for i in range(60)]
+    own = np.stack([digests.digest(t) for t in texts])
+    changed = np.stack([digests.digest(t[:len(t) * 2 // 3] + texts[i - 1][:len(t) // 3]) for i, t in enumerate(texts)])
+    near, far = digests.likeness(own, changed), digests.likeness(own, np.roll(own, 1, 0))
+    assert near.min() > far.max() and (digests.likeness(own, own) == 1).all()
+
+
+def test_counts_match_a_plain_loop():
+    data = prose(1, 30).encode()
+    padded = data + bytes(9)
+    want = np.zeros(256, int)
+    for i in range(len(data)):
+        mixed = (padded[i] * 0x9E3779B1 + padded[i + 4] * 0x85EBCA77 + padded[i + 9] * 0xC2B2AE3D) % 2**32
+        want[((mixed ^ (mixed >> 15)) * 0x2C1B3C6D) % 2**32 >> 24] += 1
+    assert (digests.triplet_counts(data) == want).all()
+
+
+def test_fingerprints_in_spark(spark):
+    texts = [None, "", "", "é", "a", prose(3, 80), prose(3, 80), "x " * 100_000]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, fingerprint string")
+    prints = rows.select("doc_id", digests.fingerprint(rows.text.cast("binary")).alias("own"))
+    got = {r.doc_id: r.own for r in prints.collect()}
+    assert got[0] is None and got[1] == got[2] and got[5] == got[6] and len({bytes(got[i]) for i in (1, 3, 4, 5, 7)}) == 5
+    pairs = prints.alias("a").join(prints.alias("b")).select("a.doc_id", "b.doc_id", digests.fingerprint_likeness("a.own", "b.own"))
+    for one, other, near in pairs.collect():
+        if got[one] is None or got[other] is None:
+            assert near is None
+        else:
+            two = digests.unpacked([got[one], got[other]])
+            assert near == pytest.approx(digests.likeness(two[:1], two[1:])[0]) and 0 <= near <= 1
+    assert rows.limit(0).select(digests.fingerprint(rows.text.cast("binary"))).count() == 0
