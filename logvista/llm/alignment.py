@@ -29,6 +29,8 @@ SPACE = "▁"
 ODD_SPACE = r"(^ )|( $)|([\s\v\x1c-\x1f\x{85}\p{Z}] )|( [\s\v\x1c-\x1f\x{85}\p{Z}])"
 #: Bytes of text that are aligned at once.
 SLICE_BYTES = 1 << 23
+#: Distinct words that are encoded in one call; the tokenizers need much memory for each token.
+ENCODED_WORDS = 10_000
 #: Pairs that a task gathers before it adds them up.
 HELD_PAIRS = 1 << 22
 #: Distinct pairs are dealt into so many shards, each with a hash function of its own.
@@ -127,7 +129,7 @@ class Aligned:
     groups: np.ndarray
     links: np.ndarray
     pairs: np.ndarray
-    spelled: pa.Array
+    spelled: pa.Array | None
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """Sums over the units of each document."""
@@ -141,9 +143,12 @@ class Aligned:
 
     def group_texts(self) -> Iterator[str]:
         """The groups of each document."""
-        lists = pa.LargeListArray.from_arrays(np.append(self.starts, len(self.units)), self.spelled.take(pa.array(self.units)))
-        for start in range(0, len(lists), 64):
-            yield from pc.binary_join(lists.slice(start, 64), pa.scalar(";", pa.large_string())).to_pylist()
+        edges = np.append(self.starts, len(self.units))
+        for start in range(0, len(self.starts), 64):
+            own = edges[start:start + 65]
+            parts = self.spelled.take(pa.array(self.units[own[0]:own[-1]]))
+            lists = pa.LargeListArray.from_arrays(own - own[0], parts)
+            yield from pc.binary_join(lists, pa.scalar(";", pa.large_string())).to_pylist()
 
 
 class Aligner:
@@ -177,8 +182,8 @@ class Aligner:
             return None
         return a, np.array(b, np.int64)
 
-    def align(self, texts: pa.Array) -> Aligned:
-        """Align a slice of documents. Null and empty texts, and those that can't be told from their tokens, have none."""
+    def align(self, texts: pa.Array, spell: bool = True) -> Aligned:
+        """Align a slice of documents; ``spell`` also gives the groups as text. Null and empty texts, and those that can't be told from their tokens, have none."""
         texts = pc.fill_null(texts, "")
         full = pc.and_(pc.not_equal(texts, ""), pc.invert(pc.match_substring(texts, SPACE))).to_numpy(zero_copy_only=False)
         odd = pc.match_substring_regex(texts, ODD_SPACE).to_numpy(zero_copy_only=False) | (not self.has_words)
@@ -186,21 +191,23 @@ class Aligner:
         words = pc.split_pattern(texts.take(pa.array(in_words)), " ")
         distinct = words.flatten().dictionary_encode()
         parts = distinct.dictionary.to_pylist()
-        together = self.encode(" ".join(parts)) if parts else None
-        if together is None:
+        together = [self.encode(" ".join(parts[i:i + ENCODED_WORDS])) for i in range(0, len(parts), ENCODED_WORDS)]
+        if any(ids is None for ids in together):
+            together = []
+        if not together:
             in_words, parts, words = in_words[:0], [], words.slice(0, 0)
         alone = np.setdiff1d(np.flatnonzero(full), in_words)
         encoded = {i: ids for i in alone.tolist() if (ids := self.encode(texts[i].as_py()))}
         lengths = [len(p.encode()) + 1 for p in parts] + [int(self.length_a[a].sum()) for a, _ in encoded.values()]
-        both = [*([together] if parts else []), *encoded.values()]
+        both = [*together, *encoded.values()]
         a, b = (np.concatenate([np.empty(0, np.int64), *side]) for side in (zip(*both, strict=True) if both else ([], [])))
         counts = np.diff(words.offsets.to_numpy())
         sizes = np.concatenate([counts, np.ones(len(encoded), np.int64)])
         units = np.concatenate([distinct.indices.to_numpy()[:counts.sum()], len(parts) + np.arange(len(encoded))])
         return Aligned(np.concatenate([in_words, np.array(list(encoded), np.int64)]), np.cumsum(sizes) - sizes, units,
-                       *self._units(a, b, np.cumsum(lengths, dtype=np.int64)))
+                       *self._units(a, b, np.cumsum(lengths, dtype=np.int64), spell))
 
-    def _units(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> tuple:
+    def _units(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray, spell: bool) -> tuple:
         """Tokens, groups, links, pairs and groups in text of units whose bytes end at ``ends``."""
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         # Between two neighbouring ends of tokens, one token of each kind overlaps another.
@@ -208,18 +215,25 @@ class Aligner:
         pairs = a[np.searchsorted(end_a, cuts)] << 32 | b[np.searchsorted(end_b, cuts)]
         upto_a, upto_b, groups, links = (np.searchsorted(x, ends, "right") for x in (end_a, end_b, shared, cuts))
 
+        each = [np.diff(x, prepend=0) for x in (upto_a, upto_b, groups, links)]
+        return *each, pairs, self._spelled(a, b, end_a, end_b, shared, upto_a, upto_b) if spell else None
+
+    def _spelled(self, a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.ndarray, shared: np.ndarray,
+                 upto_a: np.ndarray, upto_b: np.ndarray) -> pa.Array:
+        """The groups of each unit in text; ``shared`` are the places where tokens of both kinds end."""
         group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
         before_b = np.searchsorted(end_b, shared, "right") - np.bincount(group_b, minlength=len(shared))
-        numbers = np.empty(len(a) + len(b), np.int64)
-        mark_a, mark_b = np.full(len(a), 2), np.full(len(b), 2)
-        mark_a[np.searchsorted(group_a, np.arange(len(shared)))] = 1
-        mark_a[np.concatenate([[0], upto_a[:-1]]) if len(ends) else []] = 0
-        mark_b[np.searchsorted(group_b, np.arange(len(shared)))] = 3
-        numbers[np.arange(len(a)) + before_b[group_a]] = mark_a * self.count + a
-        numbers[np.arange(len(b)) + np.searchsorted(end_a, shared, "right")[group_b]] = mark_b * self.count + b
+        numbers = np.empty(len(a) + len(b), np.int32)
+        first_a, first_b = (np.searchsorted(group, np.arange(len(shared))) for group in (group_a, group_b))
+        mark = np.full(len(a), 2, np.int32)
+        mark[first_a] = 1
+        mark[np.concatenate([[0], upto_a[:-1]]) if len(upto_a) else []] = 0
+        numbers[np.arange(len(a)) + before_b[group_a]] = mark * self.count + a
+        mark = np.full(len(b), 2, np.int32)
+        mark[first_b] = 3
+        numbers[np.arange(len(b)) + np.searchsorted(end_a, shared, "right")[group_b]] = mark * self.count + b
         tokens = pa.LargeListArray.from_arrays(np.concatenate([[0], upto_a + upto_b]), self.numbers.take(pa.array(numbers)))
-        each = [np.diff(x, prepend=0) for x in (upto_a, upto_b, groups, links)]
-        return *each, pairs, pc.binary_join(tokens, pa.scalar("", pa.large_string()))
+        return pc.binary_join(tokens, pa.scalar("", pa.large_string()))
 
 
 @lru_cache(maxsize=1)
@@ -253,7 +267,7 @@ def partial_counts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for part in _slices(batches):
-            found = aligner(byte_file, piece_file).align(part.column("text"))
+            found = aligner(byte_file, piece_file).align(part.column("text"), spell=False)
             pairs.append(found.pairs)
             counts.append(np.repeat(np.bincount(found.units, minlength=len(found.links)), found.links))
             if sum(map(len, pairs)) > HELD_PAIRS:
