@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvista.session import as_of_literal, parse_as_of
 
 
+def window_start(as_of, days: int) -> Column:
+    """The time ``days`` before ``as_of``."""
+    return as_of_literal(parse_as_of(as_of) - _dt.timedelta(days=days))
+
+
 def trailing_window(df: DataFrame, as_of, days: int, inclusive: bool = True,
                     ts_col: str = "ts", truncate_to_second: bool = False,
                     partition_col: str | None = None) -> DataFrame:
@@ -26,7 +31,9 @@ def trailing_window(df: DataFrame, as_of, days: int, inclusive: bool = True,
     ts = F.col(ts_col)
     out = df.where(ts >= cutoff if inclusive else ts > cutoff)
     if partition_col:
-        out = out.where(F.col(partition_col) >= F.lit(cutoff_dt.strftime("%Y%m%d")))
+        part = F.col(partition_col)
+        # Days after the year 9999 start with a sign, which sorts before the digits.
+        out = out.where(part.isNotNull() & ((part >= F.lit(cutoff_dt.strftime("%Y%m%d"))) | (part < "0")))
     return out
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,22 @@ def system_log_levels(system_rows: DataFrame) -> DataFrame:
             .groupBy("month", "host", "level").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def failed_request_timeline(info: DataFrame, app: DataFrame, system: DataFrame) -> DataFrame:
+    """Access, application and system log lines of every request that failed on the server, in order.
+
+    A request failed if any of its access lines has a status of 500 to 599. System lines name
+    their request in ``fields``. Only lines of failed requests are moved.
+    """
+    failed = info.where("status between 500 and 599 and request_id <> ''").select("request_id").distinct()
+    field = lambda name: F.coalesce(F.try_element_at("fields", F.lit(name)), F.lit(""))
+    events = (info.select("request_id", F.lit("access").alias("log"), "ts", F.col("host").alias("origin"), F.col("uri").alias("detail"))
+              .union(app.select("request_id", F.lit("app"), "ts", "apppath", "message"))
+              .union(system.select(field("request_id"), F.lit("system"), "ts", "host", field("message"))))
+    position = F.row_number().over(Window.partitionBy("request_id").orderBy("ts", "log", "origin", "detail"))
+    return (events.where("request_id <> ''").join(failed, "request_id", "left_semi")
+            .select("request_id", position.alias("position"), "log", "ts", "origin", "detail"))
+
+
 # Jobs over a folder of input tables.
 
 def correlate_app_requests_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +127,8 @@ def app_log_batch_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def system_log_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.system_rows(spark, folder).select(*schemas.SYSTEM_COLUMNS)
+
+
+def failed_request_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    return failed_request_timeline(parse.request_info(inputs.requests(spark, folder)), inputs.app_rows(spark, folder),
+                                   inputs.system_rows(spark, folder))

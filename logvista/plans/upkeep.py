@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logvista import schemas
@@ -142,6 +142,38 @@ def repair_text_column(df: DataFrame, key: str, col: str) -> DataFrame:
     return df.select(key, col, utf8_hex.alias("utf8_hex"), repaired.alias("repaired"), ok.alias("ok"))
 
 
+def note_history(current: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every version of every note through all snapshots up to the current table.
+
+    A version is a longest run of successive states that hold the note unchanged; a note that was
+    missing in between starts a new one. ``ended`` tells whether the version is 'current', or the
+    next state has the note 'changed' or 'removed'. The current state has no snapshot name.
+
+    A note has one row for each state at most, so notes are compared with themselves in small groups.
+    """
+    others = [c for c in schemas.NOTE_COLUMNS if c != "note_id"]
+    # One row for each snapshot, numbered in order; the current state comes after the last.
+    names = snapshots.select("snapshot_id").distinct()
+    states = names.select("snapshot_id", F.row_number().over(Window.orderBy("snapshot_id")).alias("state"))
+    last_state = names.count() + 1
+    rows = (snapshots.join(F.broadcast(states), "snapshot_id").select("state", "snapshot_id", *schemas.NOTE_COLUMNS)
+            .union(current.select(F.lit(last_state), F.lit(None).cast("string"), *schemas.NOTE_COLUMNS)))
+    timeline = Window.partitionBy("note_id").orderBy("state")
+    goes_on = F.lag("state").over(timeline) == F.col("state") - 1
+    for column in others:
+        goes_on = goes_on & F.lag(column).over(timeline).eqNullSafe(F.col(column))
+    versions = (rows.withColumn("new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+                .withColumn("next_state", F.lead("state").over(timeline))
+                .withColumn("version", F.sum("new").over(timeline).cast("int")))
+    last = F.struct("state", "snapshot_id", "next_state")
+    runs = versions.groupBy("note_id", "version").agg(
+        F.min_by(F.struct("snapshot_id", *others), "state").alias("first"), F.max_by(last, "state").alias("last"))
+    ended = (F.when(F.col("last.state") == last_state, "current")
+             .when(F.col("last.next_state") == F.col("last.state") + 1, "changed").otherwise("removed"))
+    return runs.select("note_id", "version", F.col("first.snapshot_id").alias("first_snapshot"),
+                       F.col("last.snapshot_id").alias("last_snapshot"), ended.alias("ended"), *[f"first.{c}" for c in others])
+
+
 # Jobs over a folder of input tables.
 
 def snapshot_tables_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,3 +206,7 @@ def archive_closed_segments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_text_column_job(spark: SparkSession, folder: str) -> DataFrame:
     return repair_text_column(inputs.read_table(spark, folder, "notes"), "note_id", "title")
+
+
+def note_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return note_history(inputs.read_table(spark, folder, "notes"), inputs.read_table(spark, folder, "note_snapshots"))

@@ -57,3 +57,45 @@ def test_export_reads_back_in_order(spark):
     assert [r[0] for r in rows[1:]] == ["6", "1", "3", "7", "4"]
     assert rows[2][1] == "0A000000" and rows[2][2] == "0A0000FF"
     assert [r.range_id for r in out.collect()] == [6, 1, 3, 7, 4]
+
+
+def test_merged_ranges_match_brute_force(spark):
+    """Nested, touching and repeated ranges of both lengths, up to the last address, over several partitions."""
+    import datetime as dt
+    import random
+
+    pick, rows, want = random.Random(2), [], []
+    day = dt.datetime(2024, 4, 1)
+    for size in (4, 16):
+        top = 256**size - 1
+        covered = []
+        for base in (0, 65_280, top - 300):
+            for _ in range(60):
+                start = base + pick.randrange(300)
+                end = min(top, start + pick.choice([0, 0, 1, 2, 30]))
+                covered.append((start, end, day + dt.timedelta(hours=pick.randrange(99))))
+        rows += [(i, a.to_bytes(size, "big"), b.to_bytes(size, "big"), t) for i, (a, b, t) in enumerate(covered)]
+        merged = []
+        for a, b, t in sorted(covered):
+            if merged and a <= merged[-1][1] + 1:
+                merged[-1] = [merged[-1][0], max(b, merged[-1][1]), merged[-1][2] + 1, min(t, merged[-1][3])]
+            else:
+                merged.append([a, b, 1, t])
+        want += [(a.to_bytes(size, "big"), b.to_bytes(size, "big"), n, t) for a, b, n, t in merged]
+    rows += [(-1, b"\0\0\0\5", b"\0\0\0\1", day), (-2, b"\0", b"\1", day), (-3, b"\0" * 4, b"\1" * 16, day), (-4, b"\0" * 4, b"\xff" * 4, None)]
+    ranges = spark.createDataFrame(rows, "range_id long, rangestart binary, rangeend binary, expiry timestamp")
+    got = [(bytes(r[0]), bytes(r[1]), r[2], r[3]) for r in blocklist.merge_ranges(ranges.repartition(6), "2024-03-20").collect()]
+    assert sorted(got) == sorted(want)
+    assert blocklist.merge_ranges(ranges.limit(0), "2024-03-20").count() == 0
+
+
+def test_most_events_within_a_day(spark):
+    import datetime as dt
+    import random
+
+    pick, day = random.Random(4), dt.timedelta(days=1)
+    times = {k: [dt.datetime(2024, 3, 1) + dt.timedelta(seconds=pick.choice([1, 43_200]) * pick.randrange(1, 9 * k)) for _ in range(40 * k)] for k in (1, 2, 5)}
+    times[9] = [dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)]
+    events = spark.createDataFrame([(k, t) for k, own in times.items() for t in own], "client long, ts timestamp")
+    got = {r.client: (r.most, r["last"]) for r in blocklist.most_within_a_day(events, "client").collect()}
+    assert got == {k: (max(sum(t - day < u <= t for u in own) for t in own), max(own)) for k, own in times.items()} and got[9][0] == 1
