@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from logvista import schemas
 
+#: Most that one micro-batch takes of a backlog: bytes of captured files, or messages of a live broker.
+BATCH_BYTES = 8 << 30
+BATCH_MESSAGES = 20_000_000
 
 def captured_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Captured broker messages as a batch DataFrame.
@@ -39,12 +42,18 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 def captured_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured broker messages as a stream: each new Parquet file in ``folder`` is new input."""
+    """Captured broker messages as a stream: each new Parquet file in ``folder`` is new input.
+
+    A micro-batch takes so many files at most, or about ``BATCH_BYTES`` of them by default. What is
+    left follows in the next ones, so a long backlog neither fills the memory nor is lost.
+    """
     reader = spark.readStream.schema(schemas.BROKER_MESSAGE).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.load(folder)
 
 
@@ -61,7 +70,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: li
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets))
+              .option("startingOffsets", starting_offsets)
+              .option("maxOffsetsPerTrigger", str(BATCH_MESSAGES)))
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
