@@ -132,9 +132,14 @@ def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 def per_batch(step: Callable[[pa.RecordBatch], pa.RecordBatch], rows: int = 500
               ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Apply a step to slices of few rows, so that long texts need little memory at once."""
+    """Apply a step to slices of few rows, so that long texts need little memory at once.
+
+    Between batches, memory that Arrow has kept goes back to the system: workers live on, and other
+    stages share the machine with them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 yield step(batch.slice(start, rows))
+            pa.default_memory_pool().release_unused()
     return run
