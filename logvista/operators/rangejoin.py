@@ -5,7 +5,8 @@ every range is exploded over the fixed-width address buckets it touches
 (``ip >> bucket_bits``) and the candidates of each bucket are packed into one
 sorted array. A request then does an equi-join on its own bucket, which can
 match at most one bucket row, and picks from the array with a higher-order
-function. Request rows are never multiplied or regrouped.
+function. Request rows are never multiplied or regrouped. Where many ranges lie in one bucket, its
+array is cut into 256 lists by the next bits of the address, and a request looks through one of them.
 
 The bucket table grows with the range table, not with the log. Its number of
 candidate entries is counted (or bounded from above) before the join, and it
@@ -30,6 +31,9 @@ BUCKET_BITS = 16
 BROADCAST_MAX_BYTES_OPTION = "logvista.rangejoin.broadcastMaxBytes"
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 SALTS = 32
+# A bucket with more candidates than this is cut into lists by so many further bits of the address.
+LONG_LIST = 64
+LIST_BITS = 8
 # Estimated bytes per value of a candidate field (strings: a short text).
 _FIELD_BYTES = {T.StringType: 24, T.BinaryType: 16}
 
@@ -38,13 +42,13 @@ _FIELD_BYTES = {T.StringType: 24, T.BinaryType: 16}
 class BucketTable:
     """Ranges packed per address bucket, with the entry count (exact or an upper bound) that sizes it."""
 
-    table: DataFrame  # columns: _bucket bigint, _cands array<struct<...>>
+    table: DataFrame  # columns: _bucket bigint, _lists array<array<struct<...>>>
     entries: int
     bucket_bits: int
 
     def estimated_bytes(self) -> int:
         """Entries times the estimated width of one candidate, plus the bucket keys."""
-        cand = self.table.schema["_cands"].dataType.elementType
+        cand = self.table.schema["_lists"].dataType.elementType.elementType
         width = 16 + sum(_FIELD_BYTES.get(type(f.dataType), 8) for f in cand.fields)
         return self.entries * width
 
@@ -75,10 +79,34 @@ def choose_bucket_bits(ranges: DataFrame, start: str, end: str,
 
 
 def bucket_entries(ranges: DataFrame, start: str, end: str, bucket_bits: int = BUCKET_BITS) -> int:
-    """Exact number of (range, bucket) entries the ranges explode into (one aggregate)."""
+    """Number of entries that the ranges take in all buckets' lists (one aggregate)."""
     valid = ranges.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    lo_b, hi_b = F.shiftright(F.col(start), bucket_bits), F.shiftright(F.col(end), bucket_bits)
-    return int(valid.select(F.sum(hi_b - lo_b + 1).alias("n")).first()["n"] or 0)
+    bits = min(LIST_BITS, bucket_bits)
+    first, last = (F.shiftright(F.col(bound), bucket_bits - bits) for bound in (start, end))
+    touched = (valid.select(first.alias("first"), last.alias("last"),
+                            F.explode(F.sequence(F.shiftright(first, bits), F.shiftright(last, bits))).alias("bucket")))
+    lists = F.least("last", F.col("bucket") * 2**bits + 2**bits - 1) - F.greatest("first", F.col("bucket") * 2**bits) + 1
+    each = touched.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(lists).alias("cut"))
+    return int(each.agg(F.sum(F.when(F.col("n") > LONG_LIST, F.col("cut")).otherwise(F.col("n")))).first()[0] or 0)
+
+
+def _lists(cands: Column, bucket_bits: int) -> Column:
+    """A bucket's candidates in one list, or in many if it holds a lot; the order stays."""
+    bits = min(LIST_BITS, bucket_bits)
+    width = 1 << (bucket_bits - bits)
+    start = F.call_function("shiftleft", F.col("_bucket"), F.lit(bucket_bits))
+
+    def overlapping(i: Column) -> Column:
+        return F.filter(cands, lambda c: (c["_lo"] < start + (i + 1) * width) & (c["_hi"] >= start + i * width))
+
+    parts = F.transform(F.sequence(F.lit(0).cast("bigint"), F.lit(2**bits - 1).cast("bigint")), overlapping)
+    return F.when(F.size(cands) > LONG_LIST, parts).otherwise(F.array(cands))
+
+
+def list_index(ip: str, lists: str, bucket_bits: int) -> str:
+    """SQL for the place of an address's list in its bucket."""
+    bits = min(LIST_BITS, bucket_bits)
+    return f"CASE WHEN size({lists}) = 1 THEN 0 ELSE CAST(shiftright({ip}, {bucket_bits - bits}) & {2**bits - 1} AS INT) END"
 
 
 def build_bucket_table(ranges: DataFrame, start: str, end: str, sort_keys: list[Column],
@@ -98,7 +126,8 @@ def build_bucket_table(ranges: DataFrame, start: str, end: str, sort_keys: list[
         entries = bucket_entries(ranges, start, end, bucket_bits)
     cand = F.struct(*sort_keys, F.col(start).alias("_lo"), F.col(end).alias("_hi"), *payload)
     exploded = valid.select(F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"), cand.alias("_c"))
-    table = exploded.groupBy("_bucket").agg(F.array_sort(F.collect_list("_c")).alias("_cands"))
+    table = (exploded.groupBy("_bucket").agg(F.array_sort(F.collect_list("_c")).alias("_all"))
+             .select("_bucket", _lists(F.col("_all"), bucket_bits).alias("_lists")))
     return BucketTable(table, int(entries), bucket_bits)
 
 
@@ -116,7 +145,7 @@ def broadcast_limit(df: DataFrame) -> int:
 def attach_candidates(df: DataFrame, ip_col: str, buckets: BucketTable,
                       broadcast_max_bytes: int | None = None,
                       salts: int = SALTS) -> DataFrame:
-    """Add ``_cands``: the candidate array of the bucket holding ``ip_col`` (NULL if none).
+    """Add ``_cands``: the candidates near ``ip_col``, from the bucket that holds it (NULL if none).
 
     The bucket table is broadcast when its estimated size is within the limit
     (``broadcast_max_bytes``, else the session option); otherwise both sides
@@ -124,15 +153,22 @@ def attach_candidates(df: DataFrame, ip_col: str, buckets: BucketTable,
     """
     bucket = F.shiftright(F.col(ip_col), buckets.bucket_bits)
     keyed = df.withColumn("_bucket", bucket)
+    near = F.expr(f"get(_lists, {list_index(f'`{ip_col}`', '_lists', buckets.bucket_bits)})")
     limit = broadcast_limit(df) if broadcast_max_bytes is None else broadcast_max_bytes
     if buckets.estimated_bytes() <= limit:
         joined = keyed.join(F.broadcast(buckets.table), "_bucket", "left")
-        return joined.drop("_bucket")
+        return joined.withColumn("_cands", near).drop("_bucket", "_lists")
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in _salt_columns(df)]), F.lit(salts))
     salted_keys = keyed.withColumn("_salt", salt.cast("int"))
     salted_table = buckets.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     joined = salted_keys.join(salted_table, ["_bucket", "_salt"], "left")
-    return joined.drop("_bucket", "_salt")
+    return joined.withColumn("_cands", near).drop("_bucket", "_salt", "_lists")
+
+
+def ranges_around(ranges: DataFrame, start: str, end: str, addresses: list[int]) -> DataFrame:
+    """Ranges that hold at least one of a few addresses."""
+    few = F.array(*[F.lit(a).cast("bigint") for a in sorted(set(addresses))]).cast("array<bigint>")
+    return ranges.where(F.exists(few, lambda a: (F.col(start) <= a) & (a <= F.col(end))))
 
 
 def first_containing(cands: Column, ip: Column) -> Column:

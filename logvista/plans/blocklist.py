@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logvista.functions import ip as ipf
 from logvista.operators import ordered, parse, rangejoin, topk
 from logvista.plans import inputs
-from logvista.session import as_of_literal, new_run_dir
+from logvista.session import as_of_literal, new_run_dir, stored_rows
 
 BLOCKLIST_COLUMNS = ["range_id", "rangestart", "rangeend", "expiry", "reason", "added_at"]
 
@@ -59,8 +59,10 @@ def blocklisted_requests(requests: DataFrame, blocklist: DataFrame, latest: int
     never returned. Expiry is not checked. Adds ``ip``, the 4 address bytes.
     """
     newest = topk.latest_rows(requests, latest, "ts", ["remote_addr", "uri"])
-    keyed = newest.withColumn("_ip_num", ipf.ipv4_to_long(ipf.client_ip("remote_addr")))
-    counted = count_blocking_ranges(keyed, blocklist, "_ip_num", "_ranges")
+    keyed = stored_rows(newest.withColumn("_ip_num", ipf.ipv4_to_long(ipf.client_ip("remote_addr"))), "newest")
+    addresses = [row[0] for row in keyed.where("_ip_num is not null").select("_ip_num").distinct().collect()]
+    around = rangejoin.ranges_around(ipv4_ranges(blocklist), "lo", "hi", addresses)
+    counted = rangejoin.count_ranges_join(keyed, around, "_ip_num", "lo", "hi", out_col="_ranges")
     blocked = counted.where(F.col("_ranges") > 0)
     out = blocked.select(*requests.columns, ipf.long_to_ipv4_bytes("_ip_num").alias("ip"))
     return topk.latest_rows(out, n, "ts", ["remote_addr", "uri"])

@@ -9,7 +9,7 @@ from logvista.functions import time as tf
 from logvista.functions.ip import ipv4_to_long
 from logvista.operators import aggregates, filters, joins, parse, rangejoin, topk
 from logvista.plans import inputs
-from logvista.session import new_run_dir
+from logvista.session import new_run_dir, stored_rows
 from logvista.sources import geo
 
 # Attribute values reported when no block holds the address.
@@ -79,12 +79,13 @@ def register_geo_function(spark: SparkSession, ranges: DataFrame, name: str = "g
     """)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}_candidates(bucket BIGINT)
-        RETURN (SELECT first(b._cands) FROM {view} b WHERE b._bucket = bucket)
+        RETURN (SELECT first(b._lists) FROM {view} b WHERE b._bucket = bucket)
     """)
+    lists = f"{name}_candidates(shiftright({name}_ipv4_num(ip), {int(bucket_bits)}))"
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS BIGINT
         RETURN try_element_at(
-                 filter({name}_candidates(shiftright({name}_ipv4_num(ip), {int(bucket_bits)})),
+                 filter(get({lists}, {rangejoin.list_index(f"{name}_ipv4_num(ip)", lists, int(bucket_bits))}),
                         c -> c._lo <= {name}_ipv4_num(ip) AND {name}_ipv4_num(ip) <= c._hi),
                  1).geoname_id
     """)
@@ -102,9 +103,11 @@ def recent_geo_requests(requests: DataFrame, prefixes: DataFrame, locations: Dat
     """
     recent = filters.trailing_window(filters.scope(requests, host=host), as_of, 1,
                                      inclusive=True, truncate_to_second=True)
-    newest = topk.latest_rows(recent, n, "ts", ["remote_addr", "uri"])
-    located = prefix_attributes(parse.with_request_fields(newest), prefixes, "ip_num",
-                                keep_match_flag=True)
+    newest = stored_rows(parse.with_request_fields(topk.latest_rows(recent, n, "ts", ["remote_addr", "uri"])), "newest")
+    # Only blocks that hold one of these few addresses are packed into the lookup table.
+    addresses = [row.ip_num for row in newest.where("ip_num is not null").select("ip_num").distinct().collect()]
+    around = rangejoin.ranges_around(prefixes, "network_start", "network_end", addresses)
+    located = prefix_attributes(newest, around, "ip_num", keep_match_flag=True)
     located = located.withColumn("_place", F.when(F.col("_matched"), F.col("geoname_id")))
     names = ["country_name", "subdivision_1_name", "subdivision_2_name", "city_name"]
     joined = joins.left_any_join(located, locations.withColumnRenamed("geoname_id", "_place"), "_place",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC for day and month boundaries, adaptive
@@ -69,6 +69,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared folder and read it from there, so that it is computed once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parse_as_of(as_of: str | _dt.datetime) -> _dt.datetime:
     """Read a report time; naive values are taken as UTC."""
     if isinstance(as_of, str):

@@ -134,3 +134,23 @@ def test_auto_bucket_bits_follow_density(spark):
                                   "lo bigint, hi bigint")
     assert rangejoin.choose_bucket_bits(dense, "lo", "hi", max_load=64) == 14
     assert rangejoin.choose_bucket_bits(dense, "lo", "hi", max_load=256) == 16
+
+
+def test_dense_buckets_are_cut_into_short_lists(spark):
+    """65,536 single addresses in one bucket under wider blocks: a lookup sees a list of a few hundred."""
+    from pyspark.sql import functions as F
+
+    from logvista.operators import rangejoin
+
+    dense = spark.range(65_536).select((F.col("id") + 10 * 2**24).alias("network_start"), F.lit(32).alias("prefix_len"), F.col("id").alias("line_no"))
+    wide = spark.createDataFrame([(10 * 2**24, 8, -1), (10 * 2**24 + 256, 24, -2)], "network_start long, prefix_len int, line_no long")
+    blocks = (dense.where("id % 3 > 0").unionByName(wide)
+              .withColumn("network_end", F.col("network_start") + F.pow(2, 32 - F.col("prefix_len")).cast("long") - 1))
+    asked = spark.createDataFrame([(10 * 2**24 + i,) for i in (0, 1, 257, 258, 65_535, 70_000)] + [(None,), (5,)], "ip long")
+    table = rangejoin.longest_prefix_table(blocks, ["line_no"])
+    near = rangejoin.attach_candidates(asked, "ip", table)
+    assert near.agg(F.max(F.size("_cands"))).first()[0] <= 256 + 2
+    total = table.table.select(F.explode("_lists").alias("l")).agg(F.sum(F.size("l"))).first()[0]
+    assert total == table.entries
+    got = {r.ip: r._match and r._match.line_no for r in rangejoin.longest_prefix_join(asked, blocks, "ip", ["line_no"]).collect()}
+    assert got == {10 * 2**24: -1, 10 * 2**24 + 1: 1, 10 * 2**24 + 257: 257, 10 * 2**24 + 258: -2, 10 * 2**24 + 65_535: -1, 10 * 2**24 + 70_000: -1, None: None, 5: None}
