@@ -165,10 +165,10 @@ def attach_candidates(df: DataFrame, ip_col: str, buckets: BucketTable,
     return joined.withColumn("_cands", near).drop("_bucket", "_salt", "_lists")
 
 
-def ranges_around(ranges: DataFrame, start: str, end: str, addresses: list[int]) -> DataFrame:
-    """Ranges that hold at least one of a few addresses."""
-    few = F.array(*[F.lit(a).cast("bigint") for a in sorted(set(addresses))]).cast("array<bigint>")
-    return ranges.where(F.exists(few, lambda a: (F.col(start) <= a) & (a <= F.col(end))))
+def ranges_around(ranges: DataFrame, start: str, end: str, few: DataFrame, ip_col: str) -> DataFrame:
+    """Ranges that hold an address of ``few``, a report's handful of rows; every range is compared with each."""
+    asked = F.broadcast(few.select(F.col(ip_col).alias("_asked")).distinct())
+    return ranges.join(asked, F.col("_asked").between(F.col(start), F.col(end)), "left_semi")
 
 
 def first_containing(cands: Column, ip: Column) -> Column:

@@ -60,8 +60,7 @@ def blocklisted_requests(requests: DataFrame, blocklist: DataFrame, latest: int
     """
     newest = topk.latest_rows(requests, latest, "ts", ["remote_addr", "uri"])
     keyed = stored_rows(newest.withColumn("_ip_num", ipf.ipv4_to_long(ipf.client_ip("remote_addr"))), "newest")
-    addresses = [row[0] for row in keyed.where("_ip_num is not null").select("_ip_num").distinct().collect()]
-    around = rangejoin.ranges_around(ipv4_ranges(blocklist), "lo", "hi", addresses)
+    around = rangejoin.ranges_around(ipv4_ranges(blocklist), "lo", "hi", keyed, "_ip_num")
     counted = rangejoin.count_ranges_join(keyed, around, "_ip_num", "lo", "hi", out_col="_ranges")
     blocked = counted.where(F.col("_ranges") > 0)
     out = blocked.select(*requests.columns, ipf.long_to_ipv4_bytes("_ip_num").alias("ip"))

@@ -81,11 +81,16 @@ def register_geo_function(spark: SparkSession, ranges: DataFrame, name: str = "g
         CREATE OR REPLACE TEMPORARY FUNCTION {name}_candidates(bucket BIGINT)
         RETURN (SELECT first(b._lists) FROM {view} b WHERE b._bucket = bucket)
     """)
-    lists = f"{name}_candidates(shiftright({name}_ipv4_num(ip), {int(bucket_bits)}))"
+    lists = table.schema["_lists"].dataType
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_near(lists {lists.simpleString()}, num BIGINT)
+        RETURNS {lists.elementType.simpleString()}
+        RETURN get(lists, {rangejoin.list_index("num", "lists", int(bucket_bits))})
+    """)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS BIGINT
         RETURN try_element_at(
-                 filter(get({lists}, {rangejoin.list_index(f"{name}_ipv4_num(ip)", lists, int(bucket_bits))}),
+                 filter({name}_near({name}_candidates(shiftright({name}_ipv4_num(ip), {int(bucket_bits)})), {name}_ipv4_num(ip)),
                         c -> c._lo <= {name}_ipv4_num(ip) AND {name}_ipv4_num(ip) <= c._hi),
                  1).geoname_id
     """)
@@ -105,8 +110,7 @@ def recent_geo_requests(requests: DataFrame, prefixes: DataFrame, locations: Dat
                                      inclusive=True, truncate_to_second=True)
     newest = stored_rows(parse.with_request_fields(topk.latest_rows(recent, n, "ts", ["remote_addr", "uri"])), "newest")
     # Only blocks that hold one of these few addresses are packed into the lookup table.
-    addresses = [row.ip_num for row in newest.where("ip_num is not null").select("ip_num").distinct().collect()]
-    around = rangejoin.ranges_around(prefixes, "network_start", "network_end", addresses)
+    around = rangejoin.ranges_around(prefixes, "network_start", "network_end", newest, "ip_num")
     located = prefix_attributes(newest, around, "ip_num", keep_match_flag=True)
     located = located.withColumn("_place", F.when(F.col("_matched"), F.col("geoname_id")))
     names = ["country_name", "subdivision_1_name", "subdivision_2_name", "city_name"]
