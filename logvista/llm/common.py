@@ -20,6 +20,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Lowers the case of ASCII letters in UTF-8 text.
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
+#: Bytes of texts that go to a Python worker at once (a longer text goes alone).
+BATCH_BYTES = 4 << 20
+
 
 def table(spark, folder: str, name: str) -> DataFrame:
     """One input table of a folder."""
@@ -33,6 +36,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have Spark send rows to Python workers in batches of a few megabytes.
+
+    By default a batch holds ten thousand rows. With whole texts in them that is a lot of memory, taken
+    twice: in the executor and in the worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def beside_text(rows: DataFrame) -> DataFrame:
     """Mark the narrow side of a join with texts.
 

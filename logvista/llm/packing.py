@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from logvista.llm.common import LOWER, per_batch, ranked, stored, table
+from logvista.llm.common import LOWER, in_small_batches, per_batch, ranked, stored, table
 
 SEQUENCE_TOKENS = 2048
 #: Words kept in a worker's memory, half of them in the newer table.
@@ -141,7 +141,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOK
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(per_batch(cut, 200), PIECES)
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return in_small_batches(texts).mapInArrow(per_batch(cut, 200), PIECES)
 
 
 class OpenLengths:

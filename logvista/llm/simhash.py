@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from logvista.llm.common import (LOWER, beside_text, connected_components, key_runs, per_batch, smallest_reachable,
-                                 stored, table)
+from logvista.llm.common import (LOWER, beside_text, connected_components, in_small_batches, key_runs, per_batch,
+                                 smallest_reachable, stored, table)
 
 SHINGLE_WORDS = 3
 MOST_BITS = 3
@@ -48,8 +48,8 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         prints = [fingerprint(shingle_hashes(t, width)) for t in batch.column("text").to_pylist()]
         return pa.record_batch([batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(per_batch(step), "doc_id long, fingerprint long"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return in_small_batches(texts).mapInArrow(per_batch(step), "doc_id long, fingerprint long")
 
 
 #: Keeps the five-bit digits of a tile number from going below zero.
