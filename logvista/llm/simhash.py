@@ -20,6 +20,8 @@ HASH_SEED = 42
 #: Population counts are taken of this many parts of a fingerprint.
 PARTS = 4
 PART_BITS = 64 // PARTS
+#: A task compares at most about so many fingerprints of a tile with as many others.
+TILE_ROWS = 1 << 16
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -90,35 +92,60 @@ def _links_in_tile(home: np.ndarray, values: np.ndarray, radius: int) -> tuple[n
     return values[linked], values[label[linked]]
 
 
-def fingerprint_links(prints: DataFrame, radius: int = MOST_BITS) -> DataFrame:
+def _full_tiles(values: DataFrame, steps: Column, rows: int) -> DataFrame:
+    """Tiles in which more than ``rows`` fingerprints meet, and into how many parts each side is cut.
+
+    ``residents`` counts the parts of the tile's own fingerprints, ``guests`` those of all that it meets.
+    There are fewer than 2**17 tiles, whatever the corpus.
+    """
+    sizes = values.groupBy("own").agg(F.count("*").alias("n"))
+    met = sizes.select("own", "n", F.explode(steps).alias("step")).withColumn("full", F.col("own") + F.col("step"))
+    parts = lambda n: F.ceil(n / rows).cast("int")
+    return (met.groupBy("full").agg(F.sum("n").alias("all"), F.coalesce(F.sum(F.when(F.col("step") == 0, F.col("n"))), F.lit(0)).alias("home"))
+            .where((F.col("all") > rows) & (F.col("home") > 0))
+            .select("full", parts(F.col("home")).alias("residents"), parts(F.col("all")).alias("guests")))
+
+
+def fingerprint_links(prints: DataFrame, radius: int = MOST_BITS, rows: int = TILE_ROWS) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct fingerprints at ``radius`` bits or fewer (at most 7).
 
     Fingerprints form tiles by the population counts of their four parts. If two
     differ in ``radius`` bits, these counts differ by ``radius`` in all at most, so
     a tile meets only the tiles that near, and all others are skipped. Within
-    a pair of tiles every fingerprint is compared with every other.
+    a pair of tiles every fingerprint is compared with every other. Where more than
+    ``rows`` meet in a tile, both sides are cut into parts by hash, and each pair of parts is
+    compared on its own.
     """
     if not 0 <= radius <= MOST_STEP:
         raise ValueError(f"radius must lie between 0 and {MOST_STEP}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "tile"):
-            tile, step, value = (run.column(c).to_numpy() for c in ("tile", "step", "value"))
+            tile, at_home, value = (run.column(c).to_numpy() for c in ("tile", "at_home", "value"))
             ends = np.append(np.flatnonzero(np.diff(tile)) + 1, len(tile))
             found, start = [], 0
             for end in ends:
-                home = step[start:end] == 0
+                home = at_home[start:end]
                 if end - start > 1 and home.any():
                     found.append(_links_in_tile(home, value[start:end], radius))
                 start = end
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "b"])
 
+    steps = F.array(*[F.lit(s) for s in _steps(radius)])
+    values = prints.select("fingerprint").distinct().select(F.col("fingerprint").alias("value"), _tile(F.col("fingerprint")).alias("own"))
+    part = lambda count: F.pmod(F.xxhash64("value"), F.col(count)).cast("int")
+    place = lambda at_home, resident, guest: F.struct(
+        F.lit(at_home).alias("at_home"), (resident * F.col("guests") + guest).alias("part"))
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("residents") - 1), lambda i: place(False, i, part("guests")))
+    as_resident = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda i: place(True, part("residents"), i))
+    places = (F.when(F.col("full").isNull(), F.array(F.struct((F.col("step") == 0).alias("at_home"), F.lit(0).alias("part"))))
+              .when(F.col("step") == 0, F.concat(as_guest, as_resident)).otherwise(as_guest))
     return (
-        prints.select("fingerprint").distinct()
-        .select(F.col("fingerprint").alias("value"), _tile(F.col("fingerprint")).alias("own"),
-                F.explode(F.array(*[F.lit(s) for s in _steps(radius)])).alias("step"))
-        .select((F.col("own") + F.col("step")).alias("tile"), "step", "value")
+        values.select("value", "own", F.explode(steps).alias("step")).withColumn("met", F.col("own") + F.col("step"))
+        .join(F.broadcast(_full_tiles(values, steps, rows)), F.col("met") == F.col("full"), "left")
+        .select("value", "met", F.inline(places))
+        .select(F.shiftleft(F.col("met").cast("long"), 32).bitwiseOR(F.col("part")).alias("tile"), "at_home", "value")
         .repartition("tile").sortWithinPartitions("tile")
         .mapInArrow(compare, "a long, b long")
     )
@@ -143,9 +170,13 @@ def simhash_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = MO
 
 
 def first_of_each_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
-    """``docs`` without near-duplicates: of each component the document with the smallest id stays."""
-    kept = simhash_groups(docs, width, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(beside_text(kept), "doc_id", "left_semi")
+    """``docs`` without near-duplicates: of each component the document with the smallest id stays.
+
+    Documents without an id stay, and so do all rows that repeat the id that stays.
+    """
+    gone = (simhash_groups(docs, width, radius).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+            .where("not first").select("doc_id"))
+    return docs.join(beside_text(gone), "doc_id", "left_anti")
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:

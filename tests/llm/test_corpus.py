@@ -102,9 +102,28 @@ def test_fingerprint_groups(spark, docs):
     base = pick.integers(-2**63, 2**63, 40)
     values = np.concatenate([base, base ^ 7, base ^ 15, base ^ (1 << 40)])
     rows = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
-    found = common.connected_components(simhash.fingerprint_links(rows))
-    label = {int(v): int(v) for v in values} | {r.node: r.component for r in found.collect()}
-    assert all(len({label[int(b ^ k)] for k in (0, 7, 15, 1 << 40)}) == 1 for b in base) and len(set(label.values())) == 40
+    for most in (simhash.TILE_ROWS, 7, 1):
+        found = common.connected_components(simhash.fingerprint_links(rows, rows=most))
+        label = {int(v): int(v) for v in values} | {r.node: r.component for r in found.collect()}
+        assert all(len({label[int(b ^ k)] for k in (0, 7, 15, 1 << 40)}) == 1 for b in base) and len(set(label.values())) == 40
+
+
+def test_fingerprints_of_one_full_tile_meet_in_parts(spark):
+    pick = np.random.default_rng(5)
+    ones = np.array([sum(1 << int(i) for i in pick.choice(9, 3, replace=False)) for _ in range(300)], np.int64)
+    values = np.unique(ones | (ones[::-1] << 16))
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 2
+    a, b = np.nonzero(near)
+    want = values[common.smallest_reachable(len(values), a, b)]
+    rows = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    found = {r.node: r.component for r in common.connected_components(simhash.fingerprint_links(rows, 2, 20)).collect()}
+    assert [found.get(int(v), int(v)) for v in values] == want.tolist() and len(found) > 20
+
+
+def test_first_of_each_group_keeps_documents_without_id(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (None, prose(2, 50)), (3, prose(3, 50)), (4, None), (5, "")]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in kept} == {1, None, 3, 4}
 
 
 def test_repeated_lines_go_once(spark):
