@@ -158,10 +158,34 @@ def test_paragraphs_beyond_the_first_are_compared():
     sketch = pick.integers(0, 1 << 62, len(key))
     sketch[1:9] = sketch[0] ^ (1 << np.arange(8))
     sketch[[3000, 2500]] = sketch[[50, 70]] ^ [0b1111, (1 << 60) + (1 << 40) + (1 << 20) + 1]
-    pairs = {(min(p), max(p)) for p in zip(*(x.tolist() for x in passages.neighbour_pairs(key, sketch, 4)))}
+    pairs = {(min(p), max(p)) for p in zip(*(x.tolist() for x in passages.neighbour_pairs(key, sketch, np.full(len(key), 2))))}
     assert {(i, j) for j in range(9) for i in range(j)} | {(50, 3000), (70, 2500)} == pairs
 
 
+def five_word_similarity(one, other):
+    a, b = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (one, other))
+    return len(a & b) / len(a | b)
+
+
+def test_near_copies_of_paragraphs_are_found(spark):
+    """Each pair of documents shares one line in which one word was changed; short lines repeat as they are."""
+    pick, rows, pairs = random.Random(11), [], []
+    for i in range(150):
+        words = prose(8000 + i, pick.randint(55, 90)).split()
+        changed = [*words]
+        changed[pick.randrange(len(words))] = "CHANGED"
+        for k, line in enumerate((words, changed)):
+            rows.append((2 * i + k, f"{prose(9000 + 2 * i + k, 40)}\n{' '.join(line)}\n{prose(9500 + 2 * i + k, 30)}"))
+        pairs.append((2 * i + 1, five_word_similarity(" ".join(words), " ".join(changed))))
+    rows += [(1000 + i, f"{prose(10_000 + i, 30)}\n{prose(77, 20)}") for i in range(20)] + [(None, prose(77, 20)), (1, None)]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    found = {r.doc_id for r in got}
+    alike = [doc for doc, similarity in pairs if similarity >= 0.8]
+    assert len(alike) > 100 and len(found.intersection(alike)) >= 0.95 * len(alike)
+    assert found >= set(range(1001, 1020)) and not found & {1000, *range(0, 300, 2)}
+    assert {dict(rows)[r.doc_id][r.start:r.start + r.length] for r in got if r.doc_id > 1000} == {prose(77, 20)}
+
+
 def test_quality_rejects_junk(spark):
     rows = [(i, prose(i, 80), "en") for i in range(200)] + [(300, "$$ %% ## " * 60, "en"), (301, None, "en"), (302, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
