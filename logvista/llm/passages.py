@@ -23,10 +23,10 @@ TARGET_RECALL = 0.99
 #: Words of a window, and the longest way from one window's start to the next one's.
 WINDOW_WORDS = 26
 MOST_STEP = 24
-#: Paragraphs with the same band value are compared with so many neighbours on either side.
-NEIGHBOURS = 16
-#: Orders in which the paragraphs of a frequent band value are sorted.
-ORDERS = 5
+#: Where more paragraphs share a band value, they meet in several tasks, so many of each part at a time.
+PART_ROWS = 1 << 14
+#: Pairs compared at once.
+COMPARED_PAIRS = 1 << 20
 
 PLACE = "whole long, doc_id long, start int, length int"
 
@@ -148,57 +148,74 @@ def hashed_paragraphs(docs: DataFrame, bands: int) -> DataFrame:
         per_batch(step), PLACE + ", size int, sketch long" * bool(bands) + "".join(f", k{i} long" for i in range(bands)))
 
 
-def neighbour_pairs(key: np.ndarray, sketch: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def neighbour_pairs(key: np.ndarray, sketch: np.ndarray, spare: np.ndarray, rows: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows with the same key whose sketches differ in no more bits than the rows' ``spare`` together.
 
-    Each row is compared with its neighbours, which are all rows of the key unless
-    it is a frequent one. The rows of frequent keys are sorted anew by each of
-    five parts of the sketch: one part at least is equal in a pair that differs in four bits. So the
-    work grows with the rows, not with their square.
+    Keys are sorted. Each of the given ``rows`` is compared with all later ones of its key.
     """
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    rows, bits = np.arange(len(key)), sketch.view(np.uint64)
-    for part in range(ORDERS):
-        turn = np.uint64(64 * part // ORDERS)
-        turned = (bits[rows] << turn) | (bits[rows] >> (np.uint64(64) - turn)) if turn else bits[rows]
-        order = rows[np.lexsort((turned, key[rows]))]
-        for lag in range(1, NEIGHBOURS + 1):
-            a, b = order[:-lag], order[lag:]
-            same = key[a] == key[b]
-            if not same.any():
-                break
-            a, b = a[same], b[same]
-            alike = np.bitwise_count(bits[a] ^ bits[b]) <= spare[a] + spare[b]
-            left.append(a[alike])
-            right.append(b[alike])
-        _, group, count = np.unique(key[rows], return_inverse=True, return_counts=True)
-        rows = rows[count[group] > NEIGHBOURS + 1]
-    return np.concatenate(left), np.concatenate(right)
-
-
-def colliding_paragraphs(hashed: DataFrame, bands: int, similarity: float) -> DataFrame:
+    first = np.arange(len(key))[rows]
+    later = np.searchsorted(key, key[rows], "right") - first - 1
+    a = np.repeat(first, later)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+    alike = np.bitwise_count(sketch.view(np.uint64)[a] ^ sketch.view(np.uint64)[b]) <= spare[a] + spare[b]
+    return a[alike], b[alike]
+
+
+def row_blocks(key: np.ndarray, pairs: int) -> Iterator[slice]:
+    """Cut rows with sorted keys into blocks that bring about so many pairs each."""
+    done = np.cumsum(np.searchsorted(key, key, "right") - np.arange(len(key)))
+    start = 0
+    while start < len(key):
+        stop = max(start + 1, int(np.searchsorted(done, (done[start - 1] if start else 0) + pairs, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def meeting_places(rows: DataFrame, most: int) -> DataFrame:
+    """Deal rows with a ``key`` to places (``tile``) so that every two rows of a key meet in one.
+
+    The rows of a key meet in one place if there are at most ``most``. Otherwise they are cut into parts
+    by hash, and there is a place for each part and each two parts. ``side`` tells the two parts
+    apart, and is 0 where all rows are to be compared.
+    """
+    frequent = (rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
+                .select(F.col("key").alias("frequent"), F.ceil(F.col("n") / most).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("whole"), F.col("parts")).cast("int")
+    places = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
+        F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile"), F.signum(other - own).cast("int").alias("side")))
+    alone = F.array(F.struct(F.col("key").alias("tile"), F.lit(0).alias("side")))
+    return (rows.join(F.broadcast(frequent), F.col("key") == F.col("frequent"), "left")
+            .select(*rows.columns, F.inline(F.when(F.col("parts").isNull(), alone).otherwise(places))))
+
+
+def colliding_paragraphs(hashed: DataFrame, bands: int, similarity: float, most: int = PART_ROWS) -> DataFrame:
     """Pairs ``whole``, ``other_whole`` of distinct paragraphs that share a band value and may be alike.
 
     Equal paragraphs are merged before they meet others, so a passage that very many documents hold is
-    one row. Pairs that the same document holds first are left out: they overlap or repeat
+    one row. All that share a band value are compared, however many. Pairs that the same document holds first are left out: they overlap or repeat
     there, and copies elsewhere are found without them. A paragraph that several
     documents hold is also paired with itself.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in key_runs(batches, "key"):
-            key, size, sketch, whole, doc = (run.column(c).to_numpy() for c in ("key", "size", "sketch", "whole", "doc_id"))
+        for run in key_runs(batches, "tile"):
+            tile, side, size, sketch, whole, doc = (
+                run.column(c).to_numpy() for c in ("tile", "side", "size", "sketch", "whole", "doc_id"))
             # Of two sets this similar, so large a part of their sizes' sum lies in one set only.
-            a, b = neighbour_pairs(key, sketch, size * (1 - similarity) / (1 + similarity) + 1e-9)
-            near = (doc[a] != doc[b]) & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9)
-            first, second = whole[a[near]], whole[b[near]]
-            yield pa.record_batch([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
-                                  ["whole", "other_whole"])
+            spare = size * (1 - similarity) / (1 + similarity) + 1e-9
+            for rows in row_blocks(tile, COMPARED_PAIRS):
+                a, b = neighbour_pairs(tile, sketch, spare, rows)
+                near = ((doc[a] != doc[b]) & ((side[a] != side[b]) | (side[a] == 0))
+                        & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9))
+                first, second = whole[a[near]], whole[b[near]]
+                yield pa.record_batch([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
+                                      ["whole", "other_whole"])
 
     keys = [f"k{i}" for i in range(bands)]
     distinct = stored(hashed.groupBy("whole").agg(
         F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), *[F.min(c).alias(c) for c in ("size", "sketch", *keys)]), "paragraphs")
-    near = (distinct.select("whole", "doc_id", "size", "sketch", F.explode(F.array(*keys)).alias("key"))
-            .repartition("key").sortWithinPartitions("key").mapInArrow(pair, "whole long, other_whole long"))
+    banded = distinct.select("whole", "doc_id", "size", "sketch", F.explode(F.array(*keys)).alias("key"))
+    near = (meeting_places(banded, most).drop("key").repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(pair, "whole long, other_whole long"))
     return near.union(distinct.where("doc_id <> last").select("whole", "whole"))
 
 

@@ -162,6 +162,21 @@ def test_paragraphs_beyond_the_first_are_compared():
     assert {(i, j) for j in range(9) for i in range(j)} | {(50, 3000), (70, 2500)} == pairs
 
 
+def test_all_paragraphs_of_a_frequent_band_value_are_compared(spark):
+    """Rows 0 and 1 differ in ten bits spread over the sketch, and thousands of others lie between them in any order."""
+    pick = np.random.default_rng(4)
+    sketch = pick.integers(0, 1 << 62, 3000)
+    sketch[1] = sketch[0] ^ sum(1 << i for i in range(0, 60, 6))
+    rows = [(i, i, 0, 9, 50, int(s), 7) for i, s in enumerate(sketch)]
+    hashed = spark.createDataFrame(rows, "whole long, doc_id long, start int, length int, size int, sketch long, k0 long")
+    bits = np.bitwise_count(sketch[:, None] ^ sketch[None, :])
+    want = {(int(a), int(b)) for a, b in np.argwhere(bits <= 100 / 9) if a < b}
+    assert (0, 1) in want
+    for most in (passages.PART_ROWS, 700):
+        found = [tuple(r) for r in passages.colliding_paragraphs(hashed, 1, 0.8, most).collect()]
+        assert set(found) == want and len(found) == len(want)
+
+
 def five_word_similarity(one, other):
     a, b = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (one, other))
     return len(a & b) / len(a | b)
