@@ -2,196 +2,185 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from logvista.llm.common import beside_text, in_small_batches, stored, table
+from logvista.llm.common import LOWER, beside_text, in_small_batches, stored, table
 
 #: Share of a language's trusted documents that the perplexity threshold lets pass.
 TRUSTED_QUANTILE = 0.99
 #: One trusted document in so many trains nothing and sets the threshold instead.
 HELD_OUT = 8
-#: A text's mean surprise is taken together with so many characters of its language's usual surprise.
-PRIOR_BYTES = 100
-START, END = b"\n\n", b"\n"
-#: Trigrams are counted in slices of about so many bytes.
+#: A text's mean surprise is taken together with so many words of its language's usual surprise.
+PRIOR_WORDS = 20
+#: What stands before the first word of a pair that is a single word, before a text and after it.
+NONE, START, END = 0, 1, 2
+#: Word pairs of training texts are counted in slices of about so many bytes.
 SLICE_BYTES = 1 << 22
+#: Documents meet the model in so many parts, one after the other, so that disk is needed for one part's word pairs.
+PARTS = 8
 
 
-def _trigrams(texts: list[bytes | None]) -> np.ndarray:
-    """Byte trigrams, as numbers below 2**24, of texts with two line breaks before and one after each."""
-    data = np.frombuffer(b"".join(START + (t or b"") + END for t in texts), np.uint8).astype(np.int32)
-    codes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
-    ends = np.cumsum([len(t or b"") + 3 for t in texts])[:-1]
-    return np.delete(codes, np.concatenate([ends - 2, ends - 1])) if len(texts) > 1 else codes
+def word_codes(text: bytes | None) -> np.ndarray:
+    """32-bit hashes of a text's lower-cased words, with the marks before and after it."""
+    words = (text or b"").translate(LOWER).split()
+    codes = np.empty(len(words) + 2, np.int64)
+    codes[1:-1] = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
+    np.maximum(codes, END + 1, out=codes)
+    codes[0], codes[-1] = START, END
+    return codes
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """How often each byte trigram occurs: ``code`` and ``n``."""
+def word_pairs(codes: np.ndarray) -> np.ndarray:
+    """Each word together with the one before: two hashes in one number."""
+    return (codes[:-1] << 32) | codes[1:]
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """How often each word pair occurs: ``code`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for i, text in enumerate(batch.column("text").to_pylist(), 1):
-                held.append(text)
+                held.append(word_pairs(word_codes(text)))
                 size += len(text or b"")
                 if size >= SLICE_BYTES or i == batch.num_rows:
-                    codes, n = np.unique(_trigrams(held), return_counts=True)
-                    yield pa.record_batch([pa.array(codes, pa.int32()), pa.array(n, pa.int64())], ["code", "n"])
+                    codes, n = np.unique(np.concatenate(held), return_counts=True)
+                    yield pa.record_batch([pa.array(codes), pa.array(n, pa.int64())], ["code", "n"])
                     held, size = [], 0
 
-    return (texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "code int, n long")
+    return (texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "code long, n long")
             .groupBy("code").agg(F.sum("n").alias("n")))
 
 
-def _smoothed(counts: DataFrame, context: str, lower: Column) -> DataFrame:
-    """Interpolated modified Kneser-Ney probability ``p`` of ``word`` after ``context``.
+def _discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes off each count ``n``.
 
-    ``counts`` has ``context``, ``word`` and ``n``. Counts of one, two and more lose
-    a discount each, estimated from how many n-grams occur one to four times;
-    what a context loses weighs its lower-order probability (``spare``).
+    Counts of one, two and more lose a discount each, estimated from how many rows have
+    counts of one to four.
     """
-    k = [F.count(F.when(F.col("n") == i, 1)).cast("double").alias(f"k{i}") for i in (1, 2, 3, 4)]
-    y = F.coalesce(F.try_divide("k1", F.col("k1") + 2 * F.col("k2")), F.lit(0.5))
-    cut = [F.greatest(F.lit(0.01), F.least(F.lit(i - 0.01), F.coalesce(
-        i - (i + 1) * y * F.try_divide(F.col(f"k{i + 1}"), F.col(f"k{i}")), F.lit(i * 0.5)))).alias(f"d{i}") for i in (1, 2, 3)]
-    discounts = counts.agg(*k).select(*cut)
-    lost = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    whole = Window.partitionBy(context)
-    return (counts.join(F.broadcast(discounts)).withColumn("lost", lost)
-            .withColumn("seen", F.sum("n").over(whole)).withColumn("spare", F.sum("lost").over(whole) / F.col("seen"))
-            .withColumn("p", (F.col("n") - F.col("lost")) / F.col("seen") + F.col("spare") * lower))
-
-
-def kneser_ney_model(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney model of bytes given the two before.
-
-    Joins the sharded counts of each order with those of the next lower one.
-    Rows ``order``, ``code``, ``p``, ``spare``: probability of an n-gram seen in
-    training, and the weight that its context gives to the lower order. There are
-    fewer than 2**24 + 2**16 + 2**8 rows, whatever the corpus.
+    k = [0, *counts.agg(*[F.count(F.when(F.col("n") == i, 1)) for i in (1, 2, 3, 4)]).first()]
+    y = k[1] / (k[1] + 2 * k[2]) if k[1] + k[2] else 0.5
+    one, two, more = (min(i - 0.01, max(0.01, i - (i + 1) * y * k[i + 1] / k[i] if k[i] else i / 2)) for i in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def kneser_ney_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """Interpolated modified Kneser-Ney model of words given the word before, from the counts of pairs.
+
+    The log-probability of a text is a sum over its words and pairs: each word brings the
+    returned number (that of an unknown word), and each word and pair found in the
+    returned table its ``gain``. A word's gain holds its own probability and the weight that it leaves, as
+    the word before, to pairs never seen; a pair's gain is what having seen it adds. A word's ``code`` is
+    that of a pair with nothing before.
     """
-    third = counts.select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("word"),
-                          F.col("code").bitwiseAND(F.lit(0xFFFF)).alias("tail"), "code", "n")
-    second = third.groupBy("tail").agg(F.count("*").alias("n")).select(
-        F.shiftright("tail", 8).alias("context"), F.col("tail").bitwiseAND(F.lit(255)).alias("word"),
-        F.col("tail").alias("code"), "n")
-    first = second.groupBy("word").agg(F.count("*").alias("n"))
-    total = first.agg(F.sum("n").alias("total"))
-    first = first.join(F.broadcast(total)).select("word", ((F.col("n") + 0.5) / (F.col("total") + 128)).alias("p1"))
-    second = stored(_smoothed(second.join(first, "word"), "context", F.col("p1")), "bigrams")
-    third = _smoothed(third.join(second.select(F.col("code").alias("tail"), F.col("p").alias("p2")), "tail"),
-                      "context", F.col("p2"))
-    floor = total.select(F.lit(1).alias("order"), F.lit(-1).alias("code"), (0.5 / (F.col("total") + 128)).alias("p"),
-                         F.lit(0.0).alias("spare"))
-    return (floor.union(first.select(F.lit(1), "word", "p1", F.lit(0.0)))
-            .union(second.select(F.lit(2), "code", "p", "spare")).union(third.select(F.lit(3), "code", "p", "spare")))
-
-
-def _log_table(model) -> np.ndarray:
-    """Natural logarithm of the probability of every possible trigram, by its number."""
-    def order(k: int):
-        rows = model[(model["order"] == k) & (model["code"] >= 0)]
-        return rows["code"].to_numpy(), rows["p"].to_numpy(), rows["spare"].to_numpy()
-
-    floor = model.loc[model["code"] < 0, "p"]
-    one = np.full(256, floor.iloc[0] if len(floor) and floor.iloc[0] == floor.iloc[0] else 1 / 256, np.float32)
-    code, p, _ = order(1)
-    one[code] = p
-    code, p, spare = order(2)
-    weight = np.ones(256, np.float32)
-    weight[code >> 8] = spare
-    two = (weight[:, None] * one[None, :]).ravel()
-    two[code] = p
-    code, p, spare = order(3)
-    weight = np.ones(1 << 16, np.float32)
-    weight[code >> 8] = spare
-    three = (weight.reshape(256, 256, 1) * two.reshape(1, 256, 256)).ravel()
-    three[code] = p
-    return np.log(three, out=three)
-
-
-def surprise(model: DataFrame) -> Callable[[Column], Column]:
-    """A function of a binary text column: the negative log-likelihood of the whole text."""
-    rows = model.toPandas()
-
-    @F.pandas_udf("double")
-    def nats(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        logs = _log_table(rows)
-        for texts in batches:
-            yield pd.Series([-float(logs[_trigrams([t])].sum(dtype=np.float64)) for t in texts], dtype="float64")
-
-    return nats
-
-
-@dataclass
-class QualityModel:
-    """What decides about a document: its surprise, and one row of limits per language.
-
-    ``limits`` has ``of`` (language), ``usual`` (nats per byte) and ``threshold``
-    (perplexity); ``usual`` and ``threshold`` beside it are those of all trusted text.
+    first, second = F.shiftrightunsigned("code", 32), F.col("code").bitwiseAND(F.lit(0xFFFFFFFF))
+    lost = _discount(pairs)
+    before = stored(pairs.groupBy(first.alias("before")).agg(F.sum("n").alias("seen"), F.sum(lost).alias("left")), "before")
+    words = stored(pairs.groupBy(second.alias("word")).agg(F.count("*").alias("n")), "words")
+    taken = _discount(words)
+    total, spare, known = words.agg(F.sum("n"), F.sum(taken), F.count("*")).first()
+    unknown = spare / total / (known + 1) if known else 1.0
+    words = words.select("word", ((F.col("n") - taken) / F.lit(total or 1) + unknown).alias("p"))
+    single = words.join(before, F.col("word") == F.col("before"), "full").select(
+        F.coalesce("word", "before").alias("code"),
+        (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0)) + F.coalesce(F.log(F.col("left") / F.col("seen")), F.lit(0.0))).alias("gain"))
+    # Few and short columns: these joins move every pair.
+    double = (pairs.join(beside_text(words), second == F.col("word")).select("code", ((F.col("n") - lost) / F.col("p")).cast("float").alias("over"))
+              .join(beside_text(before.select("before", "left")), first == F.col("before"))
+              .select("code", F.log1p(F.col("over") / F.col("left")).alias("gain")))
+    return stored(single.union(double).select("code", F.col("gain").cast("float").alias("gain")), "model"), float(np.log(unknown))
+
+
+def text_grams(texts: DataFrame) -> DataFrame:
+    """The distinct words and word pairs of each text: ``key`` (the text's), ``code`` and ``n``."""
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, held, size = [], [], 0
+            for i, (key, text) in enumerate(zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()), 1):
+                words = word_codes(text)
+                held.append(np.unique(np.concatenate([words, word_pairs(words)]), return_counts=True))
+                keys.append(key)
+                size += len(words)
+                if size >= SLICE_BYTES >> 4 or i == batch.num_rows:
+                    codes, n = (np.concatenate(part) for part in zip(*held))
+                    yield pa.record_batch([pa.array(np.repeat(keys, [len(c) for c, _ in held])), pa.array(codes),
+                                           pa.array(n, pa.int32(), safe=False)], ["key", "code", "n"])
+                    keys, held, size = [], [], 0
+
+    return in_small_batches(texts).mapInArrow(step, "key long, code long, n int")
+
+
+def text_key(text: str = "text") -> Column:
+    """What tells texts apart: copies have one score."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def surprise(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """Words (``size``) and negative log-likelihood (``nats``) of each distinct text, by its ``key``.
+
+    Joins the words and pairs of every text with the model. Both are dealt by word pair, so neither has
+    to fit into a task.
     """
+    texts = docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("text"))
+    word = F.col("code").bitwiseAND(F.lit(0xFFFFFFFF))
+    is_pair = F.shiftrightunsigned("code", 32) != NONE
+    sums = [F.sum(F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("gain"), F.sum(F.when(is_pair, F.col("n"))).alias("words"),
+            F.sum(F.when(is_pair & (word == END), F.col("n"))).alias("copies")]
+
+    def part(i: int) -> DataFrame:
+        grams = text_grams(texts.where(F.pmod("key", F.lit(PARTS)) == i))
+        return stored(grams.join(beside_text(model), "code", "left").groupBy("key").agg(*sums).select(
+            "key", (F.col("words") / F.col("copies") - 1).cast("long").alias("size"),
+            (-(F.col("gain") + F.col("words") * unknown) / F.col("copies")).alias("nats")), "surprise")
 
-    nats: Callable[[Column], Column]
-    limits: DataFrame
-    usual: float | None
-    threshold: float | None
+    return reduce(DataFrame.union, map(part, range(PARTS)))
 
-    def judge(self, docs: DataFrame) -> DataFrame:
-        """Add ``perplexity``, ``threshold`` and ``kept`` to ``docs``, without moving them."""
-        row = docs.select(F.struct("*").alias("row"), F.col("lang").alias("__lang"),
-                          F.coalesce(F.octet_length("text"), F.lit(0)).alias("__size"),
-                          self.nats(F.col("text").cast("binary")).alias("__nats"))
-        return self.judge_scores(row).select("row.*", "perplexity", "threshold", "kept")
 
-    def judge_scores(self, scores: DataFrame) -> DataFrame:
-        """The same for rows that carry ``__lang``, ``__size`` and ``__nats``."""
-        usual = F.coalesce("usual", F.lit(self.usual), F.lit(0.0))
-        perplexity = F.exp((F.col("__nats") + PRIOR_BYTES * usual) / (F.col("__size") + 1 + PRIOR_BYTES))
-        threshold = F.coalesce("limit", F.lit(self.threshold))
-        return (scores.join(F.broadcast(self.limits), F.col("__lang").eqNullSafe(F.col("of")), "left")
-                .withColumns({"perplexity": perplexity, "threshold": threshold})
-                .withColumn("kept", F.coalesce((F.col("perplexity") <= F.col("threshold")) | (F.col("__size") == 0),
-                                               F.lit(True))))
+def _perplexity(usual: Column) -> Column:
+    return F.exp((F.col("nats") + PRIOR_WORDS * usual) / (F.col("size") + 1 + PRIOR_WORDS))
 
 
-def fit_quality(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE) -> tuple[QualityModel, DataFrame]:
-    """Train on trusted documents and find the perplexity limit of each language.
+def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
+    """Train on trusted documents and compare every document with the perplexity limit of its language.
 
     ``trusted`` lists the ids of documents whose text trains the model, however
     many; an eighth of them is held out, since a text looks too ordinary to a model
-    that it trained. A document is good if its perplexity (per byte) is at most the
+    that it trained. A document is good if its perplexity (per word) is at most the
     given quantile of the held-out documents of its language; a language without
     any takes the quantile of all held-out ones. Short texts vary a
-    lot, so their mean is drawn towards the usual value of the language. Null and
-    empty texts say nothing and pass; so does everything when nothing is trusted.
+    lot, so their mean is drawn towards the usual value of the language. Null texts and those
+    without words say nothing and pass; so does everything when nothing is trusted.
 
-    Returns the model and the scores of all documents: ``doc_id``, ``__lang``,
-    ``__size``, ``__nats``.
+    Returns ``doc_id``, ``lang``, ``key`` (of the text), ``perplexity``, ``threshold`` and ``kept``.
     """
     docs = in_small_batches(docs)
     trusted = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
     held_out = F.pmod(F.xxhash64("trusted_id"), F.lit(HELD_OUT)) == 0
-    text = docs.select("doc_id", "text").join(beside_text(trusted.where(~held_out)), is_trusted, "left_semi")
-    nats = surprise(kneser_ney_model(stored(trigram_counts(text), "trigrams")))
-    scores = stored(docs.select("doc_id", F.col("lang").cast("string").alias("__lang"),
-                                F.coalesce(F.octet_length("text"), F.lit(0)).alias("__size"),
-                                nats(F.col("text").cast("binary")).alias("__nats")), "surprise")
+    text = stored(docs.select("doc_id", "text").join(beside_text(trusted.where(~held_out)), is_trusted, "left_semi"), "trusted")
+    model, unknown = kneser_ney_model(stored(pair_counts(text), "pairs"))
+    scores = stored(docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_key().alias("key"))
+                    .join(surprise(docs, model, unknown), "key"), "scores")
     known = stored(scores.join(trusted.where(held_out), is_trusted, "left_semi"), "known")
-    usual = F.sum("__nats") / F.sum(F.col("__size") + 1)
-    means = known.groupBy("__lang").agg(usual.alias("usual")).select(
-        F.col("__lang").alias("of"), "usual", F.lit(None).cast("double").alias("limit"))
-    model = QualityModel(nats, means, known.agg(usual).first()[0], None)
-    judged = model.judge_scores(known)
+    usual = F.sum("nats") / F.sum(F.col("size") + 1)
     limit = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = judged.groupBy("of").agg(F.first("usual").alias("usual"), limit.alias("limit"))
-    return QualityModel(nats, stored(limits, "limits"), model.usual, judged.agg(limit).first()[0]), scores
+    means = known.groupBy(F.col("lang").alias("of")).agg(usual.alias("usual"))
+    same = F.col("lang").eqNullSafe(F.col("of"))
+    ordinary = known.join(F.broadcast(means), same).withColumn("perplexity", _perplexity(F.col("usual")))
+    limits = stored(ordinary.groupBy("of").agg(F.first("usual").alias("usual"), limit.alias("limit")), "limits")
+    overall = known.agg(usual.alias("all_usual")).join(ordinary.agg(limit.alias("all_limit")))
+    return (scores.join(F.broadcast(limits), same, "left").join(F.broadcast(stored(overall, "overall")))
+            .withColumn("perplexity", _perplexity(F.coalesce("usual", "all_usual", F.lit(0.0))))
+            .withColumn("threshold", F.coalesce("limit", "all_limit"))
+            .withColumn("kept", F.coalesce((F.col("perplexity") <= F.col("threshold")) | (F.col("size") == 0), F.lit(True)))
+            .select("doc_id", "lang", "key", "perplexity", "threshold", "kept"))
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -201,12 +190,12 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``docs`` without those whose perplexity is too high for their language."""
-    model, _ = fit_quality(docs, trusted)
-    return model.judge(docs).where("kept").select(*docs.columns)
+    good = judged_documents(docs, trusted).where("kept").select(F.col("key").alias("__key"), F.col("lang").alias("__lang")).distinct()
+    same = (text_key() == F.col("__key")) & F.col("lang").cast("string").eqNullSafe(F.col("__lang"))
+    return docs.join(beside_text(good), same, "left_semi")
 
 
 def keep_good_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the ``documents`` that the quality model keeps, with perplexity and limit."""
-    model, scores = fit_quality(table(spark, folder, "documents"), trusted_ids(table(spark, folder, "labels")))
-    return model.judge_scores(scores).where("kept").select(
-        "doc_id", F.col("__lang").alias("lang"), "perplexity", "threshold", "kept")
+    judged = judged_documents(table(spark, folder, "documents"), trusted_ids(table(spark, folder, "labels")))
+    return judged.where("kept").select("doc_id", "lang", "perplexity", "threshold", "kept")

@@ -2,8 +2,10 @@
 
 All texts and vectors are made up for the test.
 """
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -209,6 +211,57 @@ def test_quality_rejects_junk(spark):
     assert quality.keep_good_documents(docs, docs.limit(0).select("doc_id")).count() == len(rows)
 
 
+def test_quality_sees_the_order_of_words(spark):
+    """Texts of ordinary words in an order that no trusted text has are left out."""
+    pick = random.Random(4)
+    words = [f"{prose(900 + i, 1)}{i}" for i in range(60)]
+
+    def walk(at):
+        for _ in range(80):
+            yield words[at]
+            at = (7 * at + pick.randrange(3)) % 60
+
+    rows = [(i, " ".join(walk(i % 60))) for i in range(220)]
+    rows += [(1000 + i, " ".join(pick.sample(text.split(), 80))) for i, text in rows[:40]]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good_documents(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    assert len(kept) > 210 and max(kept) < 1000
+
+
+def discounted(counts):
+    """Each count with the discount of modified Kneser-Ney smoothing, in plain Python."""
+    k = [sum(n == i for n in counts.values()) for i in range(5)]
+    y = k[1] / (k[1] + 2 * k[2]) if k[1] + k[2] else 0.5
+    cut = [min(i - 0.01, max(0.01, i - (i + 1) * y * k[i + 1] / k[i] if k[i] else i / 2)) for i in (1, 2, 3)]
+    return {g: (n, cut[min(n, 3) - 1]) for g, n in counts.items()}
+
+
+def test_surprise_matches_plain_kneser_ney(spark):
+    trained = ["a b c a b d a c", "b c a", "a a b", None, "d c b a b c", "e"] * 2 + ["f a b", "c d"]
+    split = lambda text: ["<", *(text or "").split(), ">"]
+    pairs = discounted(Counter(p for t in trained for p in zip(split(t), split(t)[1:])))
+    words = discounted(Counter(w for _, w in pairs))
+    total = sum(n for n, _ in words.values())
+    unknown = sum(lost for _, lost in words.values()) / total / (len(words) + 1)
+
+    def chance(before, word):
+        n, lost = words.get(word, (0, 0))
+        lower = (n - lost) / total + unknown
+        after = [v for (b, _), v in pairs.items() if b == before]
+        n, lost = pairs.get((before, word), (0, 0))
+        seen = sum(n for n, _ in after)
+        return (n - lost + sum(lost for _, lost in after) * lower) / seen if seen else lower
+
+    assert sum(chance("a", w) for w in [*words, "unknown"]) == pytest.approx(1)
+    texts = ["a b", "x", "", None, "C x a a", "a b", "e e f"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = quality.kneser_ney_model(quality.pair_counts(spark.createDataFrame([(t,) for t in trained], "text string")))
+    want = {(len(split(t)) - 2, round(-sum(math.log(chance(*p)) for p in zip(split(t), split(t)[1:])), 4))
+            for t in ((t or "").lower() for t in texts)}
+    got = quality.surprise(docs, *model).collect()
+    assert len(got) == 5 and {(r["size"], round(r.nats, 4)) for r in got} == want
+
+
 def test_shards_keep_groups_together(spark):
     rows = [(i, i % 97 + 1, i % 300) for i in range(3000)]
     got = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, size long, group_key long"), 8).toPandas()
