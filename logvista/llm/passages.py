@@ -178,8 +178,8 @@ def meeting_places(rows: DataFrame, most: int) -> DataFrame:
     by hash, and there is a place for each part and each two parts. ``side`` tells the two parts
     apart, and is 0 where all rows are to be compared.
     """
-    frequent = (rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
-                .select(F.col("key").alias("frequent"), F.ceil(F.col("n") / most).cast("int").alias("parts")))
+    frequent = stored(rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
+                      .select(F.col("key").alias("frequent"), F.ceil(F.col("n") / most).cast("int").alias("parts")), "frequent")
     own = F.pmod(F.xxhash64("whole"), F.col("parts")).cast("int")
     places = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile"), F.signum(other - own).cast("int").alias("side")))
