@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logvista.llm import common, lines, mixing, packing, page_text, passages, quality, sharding, simhash, topk, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, rank int, row string"
@@ -211,8 +212,8 @@ def test_quality_rejects_junk(spark):
     assert quality.keep_good_documents(docs, docs.limit(0).select("doc_id")).count() == len(rows)
 
 
-def test_quality_sees_the_order_of_words(spark):
-    """Texts of ordinary words in an order that no trusted text has are left out."""
+def texts_in_and_out_of_order(spark):
+    """Documents 0 to 219 follow a common order of words; those from 1000 have the same words in any order."""
     pick = random.Random(4)
     words = [f"{prose(900 + i, 1)}{i}" for i in range(60)]
 
@@ -223,11 +224,24 @@ def test_quality_sees_the_order_of_words(spark):
 
     rows = [(i, " ".join(walk(i % 60))) for i in range(220)]
     rows += [(1000 + i, " ".join(pick.sample(text.split(), 80))) for i, text in rows[:40]]
-    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    return spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+
+
+def test_quality_sees_the_order_of_words(spark):
+    """Texts of ordinary words in an order that no trusted text has are left out."""
+    docs = texts_in_and_out_of_order(spark)
     kept = {r.doc_id for r in quality.keep_good_documents(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
     assert len(kept) > 210 and max(kept) < 1000
 
 
+def test_pipeline_leaves_out_words_without_order(spark, tmp_path):
+    docs = texts_in_and_out_of_order(spark)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 200) AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()}
+    assert len(kept) > 210 and max(kept) < 1000
+
+
 def discounted(counts):
     """Each count with the discount of modified Kneser-Ney smoothing, in plain Python."""
     k = [sum(n == i for n in counts.values()) for i in range(5)]
