@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from logvista.llm.common import LOWER, beside_text, in_small_batches, stored, table
+from logvista.llm.common import (LOWER, beside_text, in_small_batches, stored, stored_by_key, stored_meanwhile,
+                                 table)
 
 #: Share of a language's trusted documents that the perplexity threshold lets pass.
 TRUSTED_QUANTILE = 0.99
@@ -25,6 +27,8 @@ NONE, START, END = 0, 1, 2
 SLICE_BYTES = 1 << 22
 #: Documents meet the model in so many parts, one after the other, so that disk is needed for one part's word pairs.
 PARTS = 8
+#: So are the trusted texts picked, and the model built.
+BUILD_PARTS = 4
 
 
 def word_codes(text: bytes | None) -> np.ndarray:
@@ -42,6 +46,11 @@ def word_pairs(codes: np.ndarray) -> np.ndarray:
     return (codes[:-1] << 32) | codes[1:]
 
 
+def in_parts(rows: DataFrame, by: str, parts: int) -> list[DataFrame]:
+    """Deal rows to so many tables by a column's hash."""
+    return [rows.where(F.pmod(F.xxhash64(by), F.lit(parts)) == i) for i in range(parts)]
+
+
 def pair_counts(texts: DataFrame) -> DataFrame:
     """How often each word pair occurs: ``code`` and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +101,11 @@ def kneser_ney_model(pairs: DataFrame) -> tuple[DataFrame, float]:
         F.coalesce("word", "before").alias("code"),
         (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0)) + F.coalesce(F.log(F.col("left") / F.col("seen")), F.lit(0.0))).alias("gain"))
     # Few and short columns: these joins move every pair.
-    double = (pairs.join(beside_text(words), second == F.col("word")).select("code", ((F.col("n") - lost) / F.col("p")).cast("float").alias("over"))
+    double = [part.join(beside_text(words), second == F.col("word")).select("code", ((F.col("n") - lost) / F.col("p")).cast("float").alias("over"))
               .join(beside_text(before.select("before", "left")), first == F.col("before"))
-              .select("code", F.log1p(F.col("over") / F.col("left")).alias("gain")))
-    return stored(single.union(double).select("code", F.col("gain").cast("float").alias("gain")), "model"), float(np.log(unknown))
+              .select("code", F.log1p(F.col("over") / F.col("left")).alias("gain")) for part in in_parts(pairs, "code", BUILD_PARTS)]
+    gains = [part.select("code", F.col("gain").cast("float").alias("gain")) for part in (single, *double)]
+    return stored_by_key(gains, "code", "model"), float(np.log(unknown))
 
 
 def text_grams(texts: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def surprise(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
     """Words (``size``) and negative log-likelihood (``nats``) of each distinct text, by its ``key``.
 
     Joins the words and pairs of every text with the model. Both are dealt by word pair, so neither has
-    to fit into a task.
+    to fit into a task; the model is stored that way, so only the texts' pairs are shuffled.
     """
     texts = docs.select(text_key().alias("key"), F.col("text").cast("binary").alias("text"))
     word = F.col("code").bitwiseAND(F.lit(0xFFFFFFFF))
@@ -164,8 +174,12 @@ def judged_documents(docs: DataFrame, trusted: DataFrame, quantile: float = TRUS
     trusted = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
     held_out = F.pmod(F.xxhash64("trusted_id"), F.lit(HELD_OUT)) == 0
-    text = stored(docs.select("doc_id", "text").join(beside_text(trusted.where(~held_out)), is_trusted, "left_semi"), "trusted")
-    model, unknown = kneser_ney_model(stored(pair_counts(text), "pairs"))
+    training = [part.join(beside_text(trusted.where(~held_out)), is_trusted, "left_semi")
+                for part in in_parts(docs.select("doc_id", "text"), "doc_id", BUILD_PARTS)]
+    with ExitStack() as until_trained:
+        with stored_meanwhile(training, "trusted") as text:
+            pairs = until_trained.enter_context(stored_meanwhile([pair_counts(text)], "pairs"))
+        model, unknown = kneser_ney_model(pairs)
     scores = stored(docs.select("doc_id", F.col("lang").cast("string").alias("lang"), text_key().alias("key"))
                     .join(surprise(docs, model, unknown), "key"), "scores")
     known = stored(scores.join(trusted.where(held_out), is_trusted, "left_semi"), "known")
