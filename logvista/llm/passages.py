@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 from xxhash import xxh64_intdigest
 
-from logvista.llm.common import (LOWER, beside_text, connected_components, in_small_batches, key_runs, per_batch, stored,
-                                 table)
+from logvista.llm.common import (LOWER, beside_text, connected_components, in_small_batches, key_runs, per_batch,
+                                 smallest_reachable, stored, table)
 
 SHINGLE_WORDS = 5
 LEAST_JACCARD = 0.8
@@ -23,8 +21,9 @@ TARGET_RECALL = 0.99
 #: Words of a window, and the longest way from one window's start to the next one's.
 WINDOW_WORDS = 26
 MOST_STEP = 24
-#: Where more paragraphs share a band value, they meet in several tasks, so many of each part at a time.
+#: Where more paragraphs share a band value, or longer ones, they meet in several tasks, so many of each part at a time.
 PART_ROWS = 1 << 14
+PART_SHINGLES = 1 << 20
 #: Pairs compared at once.
 COMPARED_PAIRS = 1 << 20
 
@@ -171,15 +170,50 @@ def row_blocks(key: np.ndarray, pairs: int) -> Iterator[slice]:
         start = stop
 
 
+def exact_comparison(texts: list[bytes], similarity: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Tells for pairs of the texts' numbers whether their sets of five-word shingles are as similar as that."""
+    def shingles(text: bytes) -> set[int]:
+        words = text.translate(LOWER).split()
+        hashed = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+        return set(_runs(hashed, SHINGLE_WORDS).tolist()) if len(words) >= SHINGLE_WORDS else set()
+
+    sets = [shingles(text) for text in texts]
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        common = np.fromiter((len(sets[i] & sets[j]) for i, j in zip(a.tolist(), b.tolist())), np.int64, len(a))
+        return common / np.maximum(1, size[a] + size[b] - common) >= similarity
+    return alike
+
+
+def linked(label: np.ndarray, a: np.ndarray, b: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Component labels of rows (their first rows) after linking those pairs (a, b) that are alike.
+
+    Pairs of rows that others link already need no comparison. So each row is compared with one other first,
+    then with twice as many each time, until every pair is compared or within a component.
+    """
+    order = np.argsort(b, kind="stable")
+    a, b, width = a[order], b[order], 1
+    while True:
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return label
+        now = np.arange(len(b)) - np.searchsorted(b, b) < width
+        same = alike(a[now], b[now])
+        label = smallest_reachable(len(label), label[a[now][same]], label[b[now][same]])[label]
+        a, b, width = a[~now], b[~now], 2 * width
+
+
 def meeting_places(rows: DataFrame, most: int) -> DataFrame:
     """Deal rows with a ``key`` to places (``tile``) so that every two rows of a key meet in one.
 
-    The rows of a key meet in one place if there are at most ``most``. Otherwise they are cut into parts
+    The rows of a key meet in one place if there are at most ``most``, and not too long. Otherwise they are cut into parts
     by hash, and there is a place for each part and each two parts. ``side`` tells the two parts
     apart, and is 0 where all rows are to be compared.
     """
-    frequent = stored(rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most)
-                      .select(F.col("key").alias("frequent"), F.ceil(F.col("n") / most).cast("int").alias("parts")), "frequent")
+    parts = F.least(F.count("*"), F.ceil(F.greatest(F.count("*") / most, F.sum("size") / PART_SHINGLES))).cast("int")
+    frequent = stored(rows.groupBy(F.col("key").alias("frequent")).agg(parts.alias("parts")).where("parts > 1"), "frequent")
     own = F.pmod(F.xxhash64("whole"), F.col("parts")).cast("int")
     places = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
         F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile"), F.signum(other - own).cast("int").alias("side")))
@@ -188,46 +222,46 @@ def meeting_places(rows: DataFrame, most: int) -> DataFrame:
             .select(*rows.columns, F.inline(F.when(F.col("parts").isNull(), alone).otherwise(places))))
 
 
-def colliding_paragraphs(hashed: DataFrame, bands: int, similarity: float, most: int = PART_ROWS) -> DataFrame:
-    """Pairs ``whole``, ``other_whole`` of distinct paragraphs that share a band value and may be alike.
+def merged_paragraphs(hashed: DataFrame) -> DataFrame:
+    """One row for equal paragraphs, with the first and the ``last`` document that holds them."""
+    same = [c for c in hashed.columns if c not in ("whole", "doc_id", "start", "length")]
+    return hashed.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), *[F.min(c).alias(c) for c in same])
+
 
-    Equal paragraphs are merged before they meet others, so a passage that very many documents hold is
-    one row. All that share a band value are compared, however many. Pairs that the same document holds first are left out: they overlap or repeat
-    there, and copies elsewhere are found without them. A paragraph that several
-    documents hold is also paired with itself.
+def colliding_paragraphs(distinct: DataFrame, bands: int, similarity: float, most: int = PART_ROWS) -> DataFrame:
+    """Pairs ``whole``, ``other_whole`` that connect all paragraphs which share a band value and are alike.
+
+    All that share a band value are compared, however many. A group of near copies brings one pair for each but its
+    first, not one for every two of them. With a column ``body``, the paragraphs' texts are compared exactly;
+    without, those are linked whose sizes and sketches do not rule out the similarity.
+    Equal paragraphs are merged before, so a passage that very many documents hold is
+    one row. Pairs that the same document holds first are left out: they overlap or repeat
+    there, and copies elsewhere are found without them.
     """
+    exact = ["body"] if "body" in distinct.columns else []
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "tile"):
             tile, side, size, sketch, whole, doc = (
                 run.column(c).to_numpy() for c in ("tile", "side", "size", "sketch", "whole", "doc_id"))
+            alike = exact_comparison(run.column("body").to_pylist(), similarity) if exact else lambda a, b: np.ones(len(a), bool)
             # Of two sets this similar, so large a part of their sizes' sum lies in one set only.
             spare = size * (1 - similarity) / (1 + similarity) + 1e-9
+            label = np.arange(len(tile))
             for rows in row_blocks(tile, COMPARED_PAIRS):
                 a, b = neighbour_pairs(tile, sketch, spare, rows)
                 near = ((doc[a] != doc[b]) & ((side[a] != side[b]) | (side[a] == 0))
                         & (np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9))
-                first, second = whole[a[near]], whole[b[near]]
-                yield pa.record_batch([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
-                                      ["whole", "other_whole"])
-
-    keys = [f"k{i}" for i in range(bands)]
-    distinct = stored(hashed.groupBy("whole").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), *[F.min(c).alias(c) for c in ("size", "sketch", *keys)]), "paragraphs")
-    banded = distinct.select("whole", "doc_id", "size", "sketch", F.explode(F.array(*keys)).alias("key"))
-    near = (meeting_places(banded, most).drop("key").repartition("tile").sortWithinPartitions("tile")
+                label = linked(label, a[near], b[near], alike)
+            later = np.flatnonzero(label != np.arange(len(label)))
+            first, second = whole[label[later]], whole[later]
+            yield pa.record_batch([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
+                                  ["whole", "other_whole"])
+
+    keys = F.explode(F.array(*(f"k{i}" for i in range(bands)))).alias("key")
+    banded = distinct.select("whole", "doc_id", "size", "sketch", *exact, keys)
+    return (meeting_places(banded, most).drop("key").repartition("tile").sortWithinPartitions("tile")
             .mapInArrow(pair, "whole long, other_whole long"))
-    return near.union(distinct.where("doc_id <> last").select("whole", "whole"))
-
-
-@F.pandas_udf(DoubleType())
-def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Exact similarity of two texts' sets of five-word shingles."""
-    def shingles(text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().translate(LOWER).split()
-        return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
-
-    pairs = ((shingles(a), shingles(b)) for a, b in zip(left, right))
-    return pd.Series([len(a & b) / max(1, len(a | b)) for a, b in pairs], dtype="float64")
 
 
 def shared_passages(docs: DataFrame, similarity: float = LEAST_JACCARD, recall: float = TARGET_RECALL) -> DataFrame:
@@ -245,20 +279,19 @@ def shared_passages(docs: DataFrame, similarity: float = LEAST_JACCARD, recall:
     """
     text = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     bands = bands_needed(similarity, recall)
-    pairs = stored(colliding_paragraphs(hashed_paragraphs(text, bands), bands, similarity).distinct(), "collisions")
-    met = pairs.select("whole").union(pairs.select("other_whole")).distinct()
+    distinct = stored(merged_paragraphs(hashed_paragraphs(text, bands)), "paragraphs")
+    near = stored(colliding_paragraphs(distinct, bands, similarity)
+                  .select(F.explode(F.array("whole", "other_whole")).alias("whole")).distinct(), "near")
+    met = near.union(distinct.where("doc_id <> last").select("whole")).distinct()
     # Stored before rows are made distinct: so Spark can split the join where very many documents hold a passage.
     held = stored(hashed_paragraphs(text, 0).join(beside_text(met), "whole", "left_semi"), "held")
     places = stored(held.distinct(), "places")
-    near = pairs.where("whole <> other_whole")
-    asked = (near.select("whole").union(near.select("other_whole")).distinct()
-             .join(places, "whole").groupBy("whole").agg(F.min(F.struct("doc_id", "start", "length")).alias("place"))
-             .select("whole", "place.*"))
-    body = F.substring("text", F.col("start") + 1, F.col("length"))
-    bodies = stored(text.join(beside_text(asked), "doc_id").select("whole", body.alias("body")).dropDuplicates(["whole"]), "bodies")
-    other = bodies.select(F.col("whole").alias("other_whole"), F.col("body").alias("other_body"))
-    links = (near.join(bodies, "whole").join(other, "other_whole")
-             .where(jaccard("body", "other_body") >= similarity).select(F.col("whole").alias("a"), F.col("other_whole").alias("b")))
+    asked = (places.join(beside_text(near), "whole", "left_semi")
+             .groupBy("whole").agg(F.min(F.struct("doc_id", "start", "length")).alias("place")).select("whole", "place.*"))
+    body = F.substring("text", F.col("start") + 1, F.col("length")).cast("binary")
+    bodies = text.join(beside_text(asked), "doc_id").select("whole", body.alias("body")).dropDuplicates(["whole"])
+    compared = stored(distinct.join(beside_text(stored(bodies, "bodies")), "whole"), "compared")
+    links = colliding_paragraphs(compared, bands, similarity).select(F.col("whole").alias("a"), F.col("other_whole").alias("b"))
     named = places.join(connected_components(links), F.col("whole") == F.col("node"), "left").withColumn(
         "part", F.coalesce("component", "whole")).select("part", "doc_id", "start", "length")
     firsts = (named.groupBy("part").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.max("doc_id").alias("last"))

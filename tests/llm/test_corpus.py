@@ -180,6 +180,46 @@ def test_all_paragraphs_of_a_frequent_band_value_are_compared(spark):
         assert set(found) == want and len(found) == len(want)
 
 
+def test_near_copies_bring_few_pairs(spark):
+    """A group of near copies is linked by one pair for each but the first, and texts that only look alike are not linked."""
+    words = prose(41, 60).split()
+    texts = [" ".join([*words[:i], "CHANGED", *words[i + 1:]]) for i in (0, 1, 2, 57, 58, 59)] * 50
+    rows = [(i, f"{text} {prose(12_000 + i, 1)}{i}") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lines = passages.merged_paragraphs(passages.hashed_paragraphs(docs, 3)).where("size > 30")
+    compared = lines.join(docs.selectExpr("doc_id", "binary(text) AS body"), "doc_id")
+    for distinct in (lines, compared):
+        pairs = passages.colliding_paragraphs(distinct, 3, 0.8).collect()
+        assert 299 <= len(pairs) <= 3 * 299
+        assert common.smallest_reachable(300, *paired_documents(pairs, lines)).max() == 0
+
+
+def paired_documents(pairs, lines):
+    doc = {r.whole: r.doc_id for r in lines.collect()}
+    return np.array([(doc[r.whole], doc[r.other_whole]) for r in pairs]).T
+
+
+def test_links_are_compared_until_all_are_known():
+    """Components equal those of all pairs that are alike, though few of them are compared."""
+    pick = np.random.default_rng(8)
+    group = pick.integers(0, 9, 200)
+    a, b = np.triu_indices(200, 1)
+    asked = []
+
+    def alike(x, y):
+        asked.append(len(x))
+        return group[x] == group[y]
+
+    label = passages.linked(np.arange(200), a, b, alike)
+    assert label.tolist() == [int(np.flatnonzero(group == g)[0]) for g in group] and sum(asked) < len(a)
+
+
+def test_texts_are_compared_exactly():
+    texts = [prose(60, 40), prose(60, 40).upper(), prose(60, 40) + " more", prose(61, 40), "a b"]
+    alike = passages.exact_comparison([t.encode() for t in texts], 0.97)
+    assert alike(np.array([0, 0, 0, 4]), np.array([1, 2, 3, 4])).tolist() == [True, True, False, False]
+
+
 def five_word_similarity(one, other):
     a, b = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (one, other))
     return len(a & b) / len(a | b)
