@@ -27,7 +27,7 @@ NONE, START, END = 0, 1, 2
 SLICE_BYTES = 1 << 22
 #: Documents meet the model in so many parts, one after the other, so that disk is needed for one part's word pairs.
 PARTS = 8
-#: So are the trusted texts picked, and the model built.
+#: Trusted texts are picked, and the model is built, in so many parts.
 BUILD_PARTS = 4
 
 
